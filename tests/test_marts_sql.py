@@ -12,6 +12,11 @@ CASES = [
     ("daily_sales_kpis", marts.daily_sales_kpis, marts.DAILY_SALES_KPIS_SQL, False),
     ("kpi_extract", marts.kpi_extract, marts.KPI_EXTRACT_SQL, True),
     ("bi_fact", marts.bi_fact, marts.BI_FACT_SQL, False),
+    ("seller_performance", marts.seller_performance, marts.SELLER_PERFORMANCE_SQL, False),
+    ("top_sellers", marts.top_sellers, marts.TOP_SELLERS_SQL, True),
+    ("customer_rfm", marts.customer_rfm, marts.CUSTOMER_RFM_SQL, False),
+    ("customer_rfm_recent_best", marts.customer_rfm_recent_best, marts.CUSTOMER_RFM_RECENT_BEST_SQL, False),
+    ("rfm_segment_summary", marts.rfm_segment_summary, marts.RFM_SEGMENT_SUMMARY_SQL, False),
 ]
 
 
