@@ -177,12 +177,14 @@ def kpi_summary(daily: DataFrame, start: date | None = None, end: date | None =
 def order_level(fact: DataFrame) -> DataFrame:
     """One row per order id with its delivery flag, days and score.
 
-    Fact rows repeated by customer fan-out share these order-level values; one of them is
-    taken deterministically.
+    Fact rows repeated by customer fan-out share these order-level values.  When order
+    rows clash on the id, the smallest values win, known values before NULL, so the
+    choice is deterministic.
     """
-    return fact.groupBy("order_id").agg(
-        F.min(F.struct("delivered_on_time", "delivery_days", "review_score")).alias("_o")
-    ).select(
+    pick = F.struct(
+        *[x for c in ("delivered_on_time", "delivery_days", "review_score") for x in (F.col(c).isNull(), F.col(c).alias(c))]
+    )
+    return fact.groupBy("order_id").agg(F.min(pick).alias("_o")).select(
         "order_id",
         F.col("_o.delivered_on_time").alias("delivered_on_time"),
         F.col("_o.delivery_days").alias("delivery_days"),

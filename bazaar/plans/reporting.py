@@ -154,3 +154,153 @@ def slice_fact(
         variant_of,
     )
     return sliced.select(*SLICE_COLUMNS)
+
+
+def _sql():
+    from bazaar.plans.sql_parts import (
+        DAILY_CTE,
+        WITH_FACT,
+        cents_sql,
+        rounded_ratio_sql,
+        scaled_sql,
+        utc_date_sql,
+    )
+
+    month = f"CAST(date_trunc('month', {utc_date_sql('order_purchase_timestamp')}) AS DATE)"
+    ol = """ol AS (
+  SELECT order_id, o.delivered_on_time AS delivered_on_time, o.delivery_days AS delivery_days,
+         o.review_score AS review_score
+  FROM (SELECT order_id, min(struct_pack(a := delivered_on_time IS NULL, delivered_on_time := delivered_on_time,
+                                         b := delivery_days IS NULL, delivery_days := delivery_days,
+                                         c := review_score IS NULL, review_score := review_score)) AS o
+        FROM fact GROUP BY order_id))"""
+    lines = """s_products AS (SELECT DISTINCT * FROM products),
+s_names AS (SELECT DISTINCT * FROM category_names),
+lines AS (
+  SELECT i.*, COALESCE(n.product_category_name_english, p.product_category_name) AS category
+  FROM s_items i LEFT JOIN s_products p ON i.product_id = p.product_id
+  LEFT JOIN s_names n ON p.product_category_name = n.product_category_name)"""
+    rev = f"SUM({cents_sql('payment_value')})"
+    sql = {}
+    sql["measures_by_state"] = WITH_FACT + f"""SELECT customer_state, {rev} / 100.0 AS revenue,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(COUNT(DISTINCT customer_unique_id) AS BIGINT) AS customers,
+       CASE WHEN COUNT(DISTINCT order_id) = 0 THEN NULL ELSE ({rev} / 100.0) / COUNT(DISTINCT order_id) END
+           AS average_order_value,
+       AVG(delivered_on_time) AS on_time_delivery_rate, AVG(review_score) AS average_review_score,
+       CASE WHEN SUM({cents_sql('item_revenue')}) + SUM({cents_sql('freight_value')}) = 0 THEN NULL
+            ELSE SUM({cents_sql('freight_value')})::DOUBLE
+                 / (SUM({cents_sql('item_revenue')}) + SUM({cents_sql('freight_value')}))::DOUBLE END AS freight_share,
+       CASE WHEN COUNT(DISTINCT customer_unique_id) = 0 THEN NULL
+            ELSE ({rev} / 100.0) / COUNT(DISTINCT customer_unique_id) END AS revenue_per_customer,
+       AVG(CASE WHEN review_score IS NULL THEN NULL WHEN review_score >= 4 THEN 1 ELSE 0 END) AS positive_review_rate
+FROM fact GROUP BY customer_state"""
+    sql["calendar_kpis"] = WITH_FACT + "," + DAILY_CTE + """, b AS (SELECT min(order_date) AS a, max(order_date) AS z FROM daily),
+cal AS (SELECT CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS d FROM b WHERE a IS NOT NULL)
+SELECT d AS calendar_date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, daily.orders, daily.revenue
+FROM cal LEFT JOIN daily ON daily.order_date = cal.d"""
+    sql["revenue_month_over_month"] = WITH_FACT + f""", m AS (
+  SELECT {month} AS ms, {rev} AS c FROM fact WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(min(ms), max(ms), INTERVAL 1 MONTH)) AS DATE) AS ms FROM m),
+f AS (SELECT spine.ms, m.c FROM spine LEFT JOIN m ON m.ms = spine.ms)
+SELECT f.ms AS month_start, f.c / 100.0 AS revenue, p.c / 100.0 AS previous_month_revenue,
+       CASE WHEN p.c IS NULL OR p.c = 0 OR f.c IS NULL THEN NULL
+            ELSE (f.c / 100.0 - p.c / 100.0) / (p.c / 100.0) END AS mom_change
+FROM f LEFT JOIN f p ON p.ms = CAST(f.ms - INTERVAL 1 MONTH AS DATE)"""
+    sql["monthly_kpi_trend"] = WITH_FACT + f""", m AS (
+  SELECT {month} AS ms, COUNT(*) AS n, {rev} AS c, SUM({cents_sql('freight_value')}) AS fr,
+         SUM({cents_sql('item_revenue')}) AS it, AVG(delivered_on_time) AS ot
+  FROM fact WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(min(ms), max(ms), INTERVAL 1 MONTH)) AS DATE) AS ms FROM m),
+f AS (SELECT spine.ms, CAST(COALESCE(m.n, 0) AS BIGINT) AS n, m.c / 100.0 AS r, m.fr, m.it, m.ot
+      FROM spine LEFT JOIN m ON m.ms = spine.ms)
+SELECT f.ms AS month_start, f.n AS orders, f.r AS revenue,
+       CASE WHEN f.n = 0 THEN NULL ELSE f.r / f.n END AS average_order_value,
+       CASE WHEN f.it + f.fr = 0 THEN NULL ELSE f.fr::DOUBLE / (f.it + f.fr)::DOUBLE END AS freight_share,
+       f.ot AS on_time_delivery_rate,
+       CASE WHEN p.r IS NULL OR p.r = 0 OR f.r IS NULL THEN NULL ELSE (f.r - p.r) / p.r END AS revenue_change,
+       CASE WHEN p.n IS NULL OR p.n = 0 THEN NULL ELSE (f.n - p.n)::DOUBLE / p.n END AS orders_change
+FROM f LEFT JOIN f p ON p.ms = CAST(f.ms - INTERVAL 1 MONTH AS DATE)"""
+    sql["kpi_summary"] = WITH_FACT + "," + DAILY_CTE + f""", d AS (SELECT * FROM daily WHERE order_date IS NOT NULL)
+SELECT CAST(COALESCE(SUM(orders), 0) AS BIGINT) AS orders,
+       COALESCE(SUM({cents_sql('revenue')}), 0) / 100.0 AS revenue,
+       CASE WHEN COALESCE(SUM(orders), 0) = 0 THEN 0.0
+            ELSE (COALESCE(SUM({cents_sql('revenue')}), 0) / 100.0) / SUM(orders) END AS average_order_value,
+       CASE WHEN COALESCE(SUM(orders), 0) = 0 THEN NULL
+            ELSE SUM(COALESCE(CAST(round(on_time_delivery_rate * 10000) AS BIGINT), 0) * orders)::DOUBLE
+                 / (SUM(orders) * 10000.0) END AS on_time_delivery_rate
+FROM d"""
+    sql["seller_delays"] = WITH_FACT + "," + ol + f""",
+pairs AS (SELECT DISTINCT seller_id, order_id FROM s_items WHERE seller_id IS NOT NULL),
+j AS (SELECT p.seller_id, ol.* FROM pairs p JOIN ol ON p.order_id = ol.order_id)
+SELECT seller_id, CAST(COUNT(*) AS BIGINT) AS orders, CAST(COUNT(delivered_on_time) AS BIGINT) AS delivered_orders,
+       {rounded_ratio_sql('COUNT(*) FILTER (WHERE delivered_on_time = 0)', 'COUNT(delivered_on_time)', 4)} AS late_rate,
+       CAST(COUNT(review_score) AS BIGINT) AS reviewed_orders,
+       {rounded_ratio_sql('COUNT(*) FILTER (WHERE review_score < 3)', 'COUNT(review_score)', 4)} AS poor_review_rate,
+       {rounded_ratio_sql('SUM(delivery_days)', 'COUNT(delivery_days)', 2)} AS average_delivery_days
+FROM j GROUP BY seller_id"""
+    sql["delivery_by_state_month"] = WITH_FACT + f"""SELECT customer_state, {month} AS month_start,
+       CAST(COUNT(*) AS BIGINT) AS orders,
+       {rounded_ratio_sql('SUM(delivered_on_time)', 'COUNT(delivered_on_time)', 4)} AS on_time_delivery_rate,
+       {rounded_ratio_sql('SUM(delivery_days)', 'COUNT(delivery_days)', 2)} AS average_delivery_days,
+       {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 1000000', 2)}
+           AS average_review_score
+FROM fact WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL GROUP BY 1, 2"""
+    sql["category_performance"] = WITH_FACT + "," + ol + "," + lines + f""",
+po AS (SELECT category, order_id, SUM({cents_sql('price')}) AS c, COUNT(*) AS n FROM lines GROUP BY category, order_id),
+j AS (SELECT po.*, ol.delivered_on_time, ol.review_score FROM po LEFT JOIN ol ON po.order_id = ol.order_id)
+SELECT category, SUM(c) / 100.0 AS item_revenue, CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(n) AS BIGINT) AS lines,
+       {rounded_ratio_sql('COUNT(*) FILTER (WHERE delivered_on_time = 0)', 'COUNT(delivered_on_time)', 4)} AS late_rate,
+       {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 1000000', 2)}
+           AS average_review_score
+FROM j GROUP BY category"""
+    sql["category_growth"] = WITH_FACT + "," + lines + f""",
+om AS (SELECT order_id, min({month}) AS ms FROM s_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY order_id),
+m AS (SELECT l.category, om.ms, SUM({cents_sql('l.price')}) AS c FROM lines l JOIN om ON l.order_id = om.order_id
+      GROUP BY l.category, om.ms),
+spans AS (SELECT category, min(ms) AS a, max(ms) AS b FROM m GROUP BY category),
+spine AS (SELECT category, CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS ms FROM spans),
+f AS (SELECT spine.category, spine.ms, m.c FROM spine LEFT JOIN m
+      ON m.category IS NOT DISTINCT FROM spine.category AND m.ms = spine.ms)
+SELECT f.category, f.ms AS month_start, f.c / 100.0 AS item_revenue, p.c / 100.0 AS previous_revenue,
+       CASE WHEN f.c IS NULL OR p.c IS NULL OR p.c = 0 THEN NULL ELSE (f.c - p.c)::DOUBLE / p.c::DOUBLE END AS growth
+FROM f LEFT JOIN f p ON p.category IS NOT DISTINCT FROM f.category AND p.ms = CAST(f.ms - INTERVAL 1 MONTH AS DATE)"""
+    pay, price = cents_sql("payment_value"), cents_sql("price")
+    sql["revenue_reconciliation"] = WITH_FACT + f""", s_sellers AS (SELECT DISTINCT * FROM sellers),
+pairs AS (SELECT seller_id, order_id, SUM({price}) AS c FROM s_items GROUP BY seller_id, order_id),
+sm AS (SELECT SUM(p.c) AS c FROM pairs p LEFT JOIN s_sellers s ON p.seller_id = s.seller_id)
+SELECT (SELECT SUM({pay}) FROM s_payments) / 100.0 AS payments_total,
+       (SELECT SUM({pay}) FROM s_payments WHERE order_id IN (SELECT order_id FROM s_orders)) / 100.0
+           AS matched_payments_total,
+       (SELECT SUM({pay}) FROM fact) / 100.0 AS fact_payment_total,
+       (SELECT SUM({price}) FROM s_items) / 100.0 AS items_total,
+       (SELECT SUM({price}) FROM s_items WHERE order_id IN (SELECT order_id FROM s_orders)) / 100.0
+           AS matched_items_total,
+       (SELECT SUM({cents_sql('item_revenue')}) FROM fact) / 100.0 AS fact_item_total,
+       (SELECT c FROM sm) / 100.0 AS seller_mart_total"""
+    u = "(CAST(('0x' || substr(sha256('20260910:' || order_id), 1, 16)) AS UBIGINT)::DOUBLE / 18446744073709551616.0)"
+    sql["slice_fact"] = WITH_FACT + f"""SELECT order_id, customer_unique_id, customer_state, order_status,
+       order_purchase_timestamp, item_revenue, freight_value, payment_value, review_score, delivered_on_time,
+       delivery_days
+FROM fact
+WHERE {utc_date_sql('order_purchase_timestamp')} BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
+  AND customer_state IN ('QA') AND order_status IN ('delivered')
+  AND order_id IN (SELECT i.order_id FROM s_items i JOIN (SELECT DISTINCT * FROM sellers) s
+                   ON i.seller_id = s.seller_id WHERE s.seller_state IN ('QB'))
+  AND {u} < 0.5"""
+    return sql
+
+
+_STATEMENTS = _sql()
+MEASURES_BY_STATE_SQL = _STATEMENTS["measures_by_state"]
+CALENDAR_KPIS_SQL = _STATEMENTS["calendar_kpis"]
+REVENUE_MONTH_OVER_MONTH_SQL = _STATEMENTS["revenue_month_over_month"]
+MONTHLY_KPI_TREND_SQL = _STATEMENTS["monthly_kpi_trend"]
+KPI_SUMMARY_SQL = _STATEMENTS["kpi_summary"]
+SELLER_DELAYS_SQL = _STATEMENTS["seller_delays"]
+DELIVERY_BY_STATE_MONTH_SQL = _STATEMENTS["delivery_by_state_month"]
+CATEGORY_PERFORMANCE_SQL = _STATEMENTS["category_performance"]
+CATEGORY_GROWTH_SQL = _STATEMENTS["category_growth"]
+REVENUE_RECONCILIATION_SQL = _STATEMENTS["revenue_reconciliation"]
+SLICE_FACT_SQL = _STATEMENTS["slice_fact"]
