@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 AUDIT_COLUMNS: tuple[str, ...] = ("_ingested_at", "_transformed_at", "run_id", "run_time")
 
 
-def drop_exact_duplicates(df: DataFrame, ignore: Iterable[str] = AUDIT_COLUMNS) -> DataFrame:
+def drop_exact_duplicates(
+    df: DataFrame, ignore: Iterable[str] = AUDIT_COLUMNS, cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Keep one copy of each distinct row, comparing every column except audit stamps.
 
     NULL equals NULL and text compares exactly.  Rows that merely share a key survive.
+    With ``cluster_by`` the rows are first hash-partitioned on those columns: equal rows
+    then meet in one partition, so the de-duplication needs no shuffle of its own and the
+    result stays partitioned for a later grouping or join on the same columns.
     """
     skip = set(ignore)
     compare = [c for c in df.columns if c not in skip]
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     if len(compare) == len(df.columns):
         return df.distinct()
     return df.dropDuplicates(compare)

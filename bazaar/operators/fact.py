@@ -95,7 +95,9 @@ def order_fact(
     Amounts with nothing to sum are 0; so are line counts unless ``zero_fill_counts`` is
     off.  Instalments, payment types and review score stay NULL without children.
     """
-    base = enrich_customers(
+    # rollups first: orders and all three rollups are partitioned on order_id, so these
+    # joins need no further shuffle; the customer join then moves only the joined rows
+    rolled = (
         orders.select(
             "order_id",
             "customer_id",
@@ -104,14 +106,12 @@ def order_fact(
             "order_approved_at",
             "order_delivered_customer_date",
             "order_estimated_delivery_date",
-        ),
-        customers,
-    )
-    joined = (
-        base.join(item_rollup(items), "order_id", "left")
+        )
+        .join(item_rollup(items), "order_id", "left")
         .join(payment_rollup(payments), "order_id", "left")
         .join(review_rollup(reviews), "order_id", "left")
     )
+    joined = enrich_customers(rolled, customers)
 
     def count_col(name: str):
         c = F.col(name)

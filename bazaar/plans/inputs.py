@@ -22,9 +22,23 @@ def raw(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataF
     return load_sources(spark, root, list(names))
 
 
+# The column each table is joined or grouped on first; de-duplicating on a partitioning by
+# it lets the dedup, the per-order rollups and the joins share one shuffle.
+CLUSTER_KEYS = {
+    "shop_orders": ("order_id",),
+    "order_items": ("order_id",),
+    "order_payments": ("order_id",),
+    "order_reviews": ("order_id",),
+    "shop_customers": ("customer_id",),
+}
+
+
 def silver_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """The named raw tables without exact repeated rows."""
-    return {n: drop_exact_duplicates(df) for n, df in raw(spark, root, names).items()}
+    return {
+        n: drop_exact_duplicates(df, cluster_by=CLUSTER_KEYS.get(n, ()))
+        for n, df in raw(spark, root, names).items()
+    }
 
 
 def fact_from(tables: dict[str, DataFrame], run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
