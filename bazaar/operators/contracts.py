@@ -178,9 +178,10 @@ def orphans(child: DataFrame, parent: DataFrame, rel: Relationship) -> DataFrame
     """Child rows whose non-NULL key matches no parent key, and child rows with a NULL key."""
     c = child.select(F.col(rel.child_column).alias("_k"))
     p = parent.select(F.col(rel.parent_column).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    lost = c.filter(F.col("_k").isNotNull()).join(p, "_k", "left_anti")
-    per_key = lost.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    lost_stats = per_key.agg(
+    # rows per child key first: a hot key collapses to one row before the anti-join
+    per_key = c.filter(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    lost = per_key.join(p, "_k", "left_anti")
+    lost_stats = lost.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count(F.lit(1)).cast("long").alias("orphan_keys"),
     )

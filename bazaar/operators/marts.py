@@ -103,43 +103,50 @@ def kpi_extract(daily: DataFrame) -> DataFrame:
     ).orderBy(F.col("order_date").asc_nulls_last())
 
 
+def _seller_places(sellers: DataFrame) -> DataFrame:
+    """Distinct (seller, city, state) places with how many seller rows carry each."""
+    return sellers.groupBy("seller_id", "seller_city", "seller_state").agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def seller_performance(items: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller and stored place: distinct orders, item revenue, freight, mean order score.
 
     Lines are first summed per (seller, order), so each order's review score counts once
-    per seller; duplicate seller rows fan out as stored.  All order statuses count.
+    per seller.  Everything is aggregated to one row per seller before the seller rows
+    are attached, so a seller holding a large share of all lines never meets the
+    dimension as a hot join key.  A seller row repeated with the same place multiplies
+    the sums, as a plain join would.
     """
-    pairs = seller_order_rollup(items)
-    place = sellers.select("seller_id", "seller_city", "seller_state")
-    scored = pairs.join(place, "seller_id", "left").join(review_rollup(reviews), "order_id", "left")
-    g = scored.groupBy("seller_id", "seller_city", "seller_state").agg(
-        F.count_distinct("order_id").alias("orders"),
+    pairs = seller_order_rollup(items).join(review_rollup(reviews), "order_id", "left")
+    per_seller = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
         F.sum("item_cents").alias("_it"),
         F.sum("freight_cents").alias("_fr"),
         F.sum(scaled("review_score")).alias("_rs"),
         F.count("review_score").alias("_rs_n"),
     )
-    return g.select(
+    placed = per_seller.join(_seller_places(sellers), "seller_id", "left")
+    copies = F.coalesce(F.col("_copies"), F.lit(1))
+    return placed.select(
         "seller_id",
         "seller_city",
         "seller_state",
         F.col("orders").cast("long").alias("orders"),
-        cents_to_double("_it").alias("item_revenue"),
-        cents_to_double("_fr").alias("freight_value"),
+        cents_to_double(F.col("_it") * copies).alias("item_revenue"),
+        cents_to_double(F.col("_fr") * copies).alias("freight_value"),
         rounded_ratio(F.col("_rs"), F.col("_rs_n") * _SCORE_SCALE, 2).alias("average_review_score"),
     )
 
 
-def seller_performance_unrounded(
-    items: DataFrame, sellers: DataFrame
-) -> DataFrame:
+def seller_performance_unrounded(items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Seller groups with their exact item revenue in cents (for reconciliation)."""
-    pairs = seller_order_rollup(items)
-    place = sellers.select("seller_id", "seller_city", "seller_state")
-    return (
-        pairs.join(place, "seller_id", "left")
-        .groupBy("seller_id", "seller_city", "seller_state")
-        .agg(F.sum("item_cents").alias("item_cents"))
+    per_seller = seller_order_rollup(items).groupBy("seller_id").agg(F.sum("item_cents").alias("_it"))
+    placed = per_seller.join(_seller_places(sellers), "seller_id", "left")
+    return placed.select(
+        "seller_id",
+        "seller_city",
+        "seller_state",
+        (F.col("_it") * F.coalesce(F.col("_copies"), F.lit(1))).alias("item_cents"),
     )
 
 
