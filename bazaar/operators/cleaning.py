@@ -82,3 +82,13 @@ def outside_clip(col: Column | str, lo: float, hi: float) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     x = c.try_cast("double")
     return x.isNull() | F.isnan(x) | (x < lo) | (x > hi)
+
+
+def zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace NULL with 0 in the given columns (amounts and counts without children)."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in cols})
+
+
+def date_bounds(df: DataFrame, col: str) -> DataFrame:
+    """One row: the first and last non-NULL value of ``col`` as ``start`` and ``end``."""
+    return df.agg(F.min(col).alias("start"), F.max(col).alias("end"))

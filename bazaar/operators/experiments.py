@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.hashing import hash_uniform
 from bazaar.functions.stats import chi_square_1df_tail, normal_quantile, normal_two_sided_tail
-from bazaar.operators.cleaning import clean_numeric, outside_clip
+from bazaar.operators.cleaning import clean_numeric, outside_clip, require_columns
 
 SEED = 20260910
 TREATMENT_SHARE = 0.5
@@ -86,7 +86,7 @@ def experiment_assignments(
 
     ``keep`` carries extra fact columns (such as ``customer_state``) along.
     """
-    base = fact.select("order_id", "payment_value", "freight_value", "delivery_days", *keep)
+    base = require_columns(fact, ["order_id", "payment_value", "freight_value", "delivery_days", *keep])
     assigned = assign_variants(base, "order_id", seed, treatment_share)
     payment = clean_numeric("payment_value", *PAYMENT_CLEAN)
     freight = clean_numeric("freight_value", *FREIGHT_CLEAN)

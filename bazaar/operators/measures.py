@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.dates import month_start, utc_date
 from bazaar.functions.money import cents, cents_to_double, rounded_ratio
-from bazaar.operators.cleaning import filter_status
+from bazaar.operators.cleaning import date_bounds, filter_dates, filter_status
 from bazaar.operators.marts import _SCORE_SCALE, scaled
 
 
@@ -65,16 +65,23 @@ def calendar(bounds: DataFrame, start: str = "start", end: str = "end") -> DataF
     )
 
 
+def on_calendar(df: DataFrame, date_col: str, cols: Sequence[str] | None = None) -> DataFrame:
+    """The calendar over the date range of ``df`` with its rows joined on ``date_col``.
+
+    Every calendar day appears; days without rows carry NULLs.  The calendar has one row
+    per day of the range, so its size follows the span of dates, not the data.
+    """
+    bounds = date_bounds(df, date_col)
+    cal = calendar(bounds.filter(F.col("start").isNotNull()))
+    keep = list(cols) if cols is not None else [c for c in df.columns if c != date_col]
+    rows = df.filter(F.col(date_col).isNotNull()).select(F.col(date_col).alias("calendar_date"), *keep)
+    return cal.join(rows, "calendar_date", "left")
+
+
 def calendar_kpis(daily: DataFrame) -> DataFrame:
     """The calendar over the KPI date range with that day's orders and revenue."""
-    bounds = daily.agg(F.min("order_date").alias("start"), F.max("order_date").alias("end"))
-    cal = calendar(bounds.filter(F.col("start").isNotNull()))
-    kpis = daily.filter(F.col("order_date").isNotNull()).select(
-        F.col("order_date").alias("calendar_date"), "orders", "revenue"
-    )
-    return cal.join(kpis, "calendar_date", "left").select(
-        "calendar_date", "year", "month", "day_of_week", "orders", "revenue"
-    )
+    joined = on_calendar(daily, "order_date", ["orders", "revenue"])
+    return joined.select("calendar_date", "year", "month", "day_of_week", "orders", "revenue")
 
 
 def month_spine(months: DataFrame, col: str = "month_start") -> DataFrame:
@@ -95,6 +102,30 @@ def with_previous_month(monthly: DataFrame, value_cols: Sequence[str], col: str
     return monthly.join(prev, col, "left")
 
 
+def previous_month(fact: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """A named measure per purchase month (and ``by``) with its value one calendar month
+    earlier; a month without orders has no value, and the next month's previous is NULL."""
+    dated = fact.filter(F.col("order_purchase_timestamp").isNotNull()).withColumn(
+        "month_start", month_start("order_purchase_timestamp")
+    )
+    monthly = measure(dated, [name], (*by, "month_start"))
+    prev = monthly.select(*by, F.add_months("month_start", 1).alias("month_start"), F.col(name).alias(f"previous_{name}"))
+    keys = [*by, "month_start"]
+    cond = [monthly[k].eqNullSafe(prev[k]) for k in keys]
+    joined = monthly.join(prev, cond, "left").select(*[monthly[k] for k in keys], monthly[name], prev[f"previous_{name}"])
+    return joined
+
+
+def month_over_month(fact: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """``(current - previous) / previous`` of a named measure per month; NULL on a zero or
+    missing previous value."""
+    p = previous_month(fact, name, by)
+    cur, prev = F.col(name), F.col(f"previous_{name}")
+    return p.withColumn(
+        f"{name}_mom", F.when(prev.isNotNull() & (prev != 0) & cur.isNotNull(), (cur - prev) / prev)
+    )
+
+
 def revenue_month_over_month(fact: DataFrame) -> DataFrame:
     """Monthly revenue of all purchases with the previous calendar month and the change."""
     dated = fact.filter(F.col("order_purchase_timestamp").isNotNull()).withColumn(
@@ -152,11 +183,7 @@ def kpi_summary(daily: DataFrame, start: date | None = None, end: date | None =
 
     The on-time rate weights each day's rounded rate by all its orders, as dashboards do.
     """
-    rows = daily.filter(F.col("order_date").isNotNull())
-    if start is not None:
-        rows = rows.filter(F.col("order_date") >= F.lit(start))
-    if end is not None:
-        rows = rows.filter(F.col("order_date") <= F.lit(end))
+    rows = filter_dates(daily, "order_date", start, end)
     rate_units = F.round(F.col("on_time_delivery_rate") * 10000.0, 0).cast("long")
     g = rows.agg(
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),

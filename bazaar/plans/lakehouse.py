@@ -27,6 +27,7 @@ from bazaar.plans.refresh import (
     write_silver,
 )
 from bazaar.session import fresh_folder
+from bazaar.sources.catalog import register_table
 from bazaar.sources.schemas import BATCH_SOURCES
 from bazaar.sources.sinks import read_json, write_json, write_table
 
@@ -97,16 +98,12 @@ def register_gold(spark: SparkSession, warehouse: str, database: str) -> DataFra
     Registering again is harmless and picks up partitions written since.  Returns one row
     per table: name, partition count and the rows a SQL query by that name returns.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     frames = []
     for name in GOLD_TABLES:
         qualified = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", path=f"{warehouse}/gold/{name}", source="parquet")
-        parts = 0
-        if name == "fact_orders":
-            spark.catalog.recoverPartitions(f"{database}.{name}")
-            parts = spark.sql(f"SHOW PARTITIONS {qualified}").count()
+        partitioned = name == "fact_orders"
+        register_table(spark, database, name, f"{warehouse}/gold/{name}", partitioned)
+        parts = spark.sql(f"SHOW PARTITIONS {qualified}").count() if partitioned else 0
         frames.append(
             spark.sql(
                 f"SELECT '{name}' AS table_name, CAST({parts} AS BIGINT) AS partitions, "

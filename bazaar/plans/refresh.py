@@ -18,7 +18,8 @@ gold while a run publishes can see some tables new and some old.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,19 @@ from bazaar.sources.sinks import read_json, write_json, write_table
 GOLD_TABLES = ("fact_orders", "daily_sales_kpis", "seller_performance", "customer_rfm")
 
 
+def run_together(*jobs: Callable[[], None], threads: int = 8) -> None:
+    """Run independent Spark writes as concurrent jobs of one application.
+
+    Small tables each leave most executors idle; submitting their writes together keeps
+    the cluster busy.  The first failure is raised after all jobs finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def _run_tag(run_time: datetime) -> str:
     return run_time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -58,30 +72,39 @@ def write_bronze(
 ) -> dict[str, DataFrame]:
     """Load every source (failing before any write if one is missing) and write bronze."""
     tables = load_sources(spark, source_root, names, fmt)
-    for name, df in tables.items():
-        write_table(stamp(df, "_ingested_at", run_time), f"{warehouse}/bronze/{name}")
+    run_together(
+        *[
+            (lambda n=name, d=df: write_table(stamp(d, "_ingested_at", run_time), f"{warehouse}/bronze/{n}"))
+            for name, df in tables.items()
+        ]
+    )
     return {n: spark.read.parquet(f"{warehouse}/bronze/{n}") for n in names}
 
 
 def write_silver(spark: SparkSession, warehouse: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Silver: one copy of each distinct bronze row, ignoring the ingest stamp."""
-    for name in names:
+    names = list(names)
+
+    def one(name: str) -> None:
         bronze = spark.read.parquet(f"{warehouse}/bronze/{name}")
         write_table(drop_exact_duplicates(bronze).drop("_ingested_at"), f"{warehouse}/silver/{name}")
+
+    run_together(*[(lambda n=name: one(n)) for name in names])
     return {n: spark.read.parquet(f"{warehouse}/silver/{n}") for n in names}
 
 
 def publish_gold(spark: SparkSession, warehouse: str, fact: DataFrame, silver: dict[str, DataFrame]) -> None:
     """Write the four gold tables from a staged fact and silver sources."""
     gold = f"{warehouse}/gold"
-    write_table(fact, f"{gold}/fact_orders", PARTITION_COLUMNS, dynamic=False)
-    published = spark.read.parquet(f"{gold}/fact_orders")
-    write_table(marts.daily_kpis(published), f"{gold}/daily_sales_kpis")
-    write_table(
-        marts.seller_performance(silver["order_items"], silver["sellers"], silver["order_reviews"]),
-        f"{gold}/seller_performance",
+    run_together(
+        lambda: write_table(fact, f"{gold}/fact_orders", PARTITION_COLUMNS, dynamic=False),
+        lambda: write_table(marts.daily_kpis(fact), f"{gold}/daily_sales_kpis"),
+        lambda: write_table(
+            marts.seller_performance(silver["order_items"], silver["sellers"], silver["order_reviews"]),
+            f"{gold}/seller_performance",
+        ),
+        lambda: write_table(marts.customer_rfm(fact, recent_is_best=False), f"{gold}/customer_rfm"),
     )
-    write_table(marts.customer_rfm(published, recent_is_best=False), f"{gold}/customer_rfm")
 
 
 def full_refresh(

@@ -161,3 +161,19 @@ def test_measures(fact):
     mom = {r.month_start: r for r in measures.revenue_month_over_month(fact).collect()}
     assert mom[date(2024, 3, 1)].previous_month_revenue is None
     assert mom[date(2024, 2, 1)].revenue is None
+
+
+def test_generic_month_measures(fact):
+    from bazaar.operators.measures import month_over_month
+
+    rows = {r.month_start: r for r in month_over_month(fact, "orders").collect()}
+    assert rows[date(2024, 1, 1)].orders == 2
+    assert rows[date(2024, 3, 1)].previous_orders is None
+    assert rows[date(2024, 3, 1)].orders_mom is None
+
+
+def test_views_and_sql(spark, fact):
+    from bazaar.sources.catalog import register_views, sql
+
+    register_views({"edge_fact": fact})
+    assert sql(spark, "SELECT COUNT(*) AS n FROM edge_fact").first().n == 5
