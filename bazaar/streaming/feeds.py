@@ -102,23 +102,25 @@ DEDUP_SCHEMA = "change_id long, order_id string, order_status string, changed_at
 _DEDUP_STATE = "received_at timestamp"
 
 
-def _first_receipt(
-    key: tuple, rows: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    frame = pd.concat(list(rows), ignore_index=True)
-    first = frame.sort_values(["received_at", "changed_at", "order_id", "order_status"]).iloc[:1]
-    if state.exists:
-        (seen,) = state.get
-        if pd.Timestamp(first["received_at"].iloc[0]) >= pd.Timestamp(seen):
-            return
-    state.update((first["received_at"].iloc[0].to_pydatetime(),))
-    yield first[["change_id", "order_id", "order_status", "changed_at", "received_at"]]
+def _first_receipt():
+    # built as a closure so that it travels to executors by value
+    def first(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(rows), ignore_index=True)
+        head = frame.sort_values(["received_at", "changed_at", "order_id", "order_status"]).iloc[:1]
+        if state.exists:
+            (seen,) = state.get
+            if pd.Timestamp(head["received_at"].iloc[0]) >= pd.Timestamp(seen):
+                return
+        state.update((head["received_at"].iloc[0].to_pydatetime(),))
+        yield head[["change_id", "order_id", "order_status", "changed_at", "received_at"]]
+
+    return first
 
 
 def dedup_stream(feed: DataFrame) -> DataFrame:
     """Each change once, at its earliest receipt seen so far (state kept per change id)."""
     return feed.groupBy("change_id").applyInPandasWithState(
-        _first_receipt, DEDUP_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+        _first_receipt(), DEDUP_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
