@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import cents, cents_to_double
-from bazaar.operators import marts, measures
+from bazaar.operators import behaviour, marts, measures
 from bazaar.operators.experiments import experiment_assignments
 from bazaar.plans.inputs import fact_from, silver_fact, silver_tables
 
@@ -90,6 +90,23 @@ def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return measures.approx_delivery_quantiles(silver_fact(spark, root))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat-purchase rates within 30, 90 and 365 days by month of first purchase."""
+    return behaviour.cohort_retention(silver_fact(spark, root))
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Paid value share, count and instalments per payment type and purchase month."""
+    t = silver_tables(spark, root, ("order_payments", "shop_orders"))
+    return behaviour.payment_mix(t["order_payments"], t["shop_orders"])
+
+
+def review_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from review creation to answer per customer state and month."""
+    t = silver_tables(spark, root, FACT_SOURCES)
+    return behaviour.review_response_times(t["order_reviews"], behaviour.order_states(fact_from(t)), 48)
+
+
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Money totals of sources, fact and seller mart side by side, in one row."""
     t = silver_tables(spark, root, FACT_SOURCES + ("sellers",))
@@ -289,10 +306,54 @@ WHERE {utc_date_sql('order_purchase_timestamp')} BETWEEN DATE '2022-01-01' AND D
   AND order_id IN (SELECT i.order_id FROM s_items i JOIN (SELECT DISTINCT * FROM sellers) s
                    ON i.seller_id = s.seller_id WHERE s.seller_state IN ('QB'))
   AND {u} < 0.5"""
+    sql["cohort_retention"] = WITH_FACT + f""",
+d AS (SELECT DISTINCT customer_unique_id, order_purchase_timestamp AS ts FROM fact
+      WHERE order_status = 'delivered' AND customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+r AS (SELECT customer_unique_id, ts, row_number() OVER (PARTITION BY customer_unique_id ORDER BY ts) AS k FROM d),
+p AS (SELECT customer_unique_id, max(ts) FILTER (WHERE k = 1) AS f, max(ts) FILTER (WHERE k = 2) AS s
+      FROM r GROUP BY customer_unique_id),
+g AS (SELECT CAST(date_trunc('month', {utc_date_sql('f')}) AS DATE) AS cohort_month, COUNT(*) AS customers,
+             COUNT(*) FILTER (WHERE epoch_us(s) - epoch_us(f) <= 30 * 86400000000) AS r30,
+             COUNT(*) FILTER (WHERE epoch_us(s) - epoch_us(f) <= 90 * 86400000000) AS r90,
+             COUNT(*) FILTER (WHERE epoch_us(s) - epoch_us(f) <= 365 * 86400000000) AS r365
+      FROM p GROUP BY 1)
+SELECT cohort_month, CAST(customers AS BIGINT) AS customers, CAST(r30 AS BIGINT) AS repeat_30d,
+       CAST(r90 AS BIGINT) AS repeat_90d, CAST(r365 AS BIGINT) AS repeat_365d,
+       {rounded_ratio_sql('r30', 'customers', 4)} AS repeat_30d_rate,
+       {rounded_ratio_sql('r90', 'customers', 4)} AS repeat_90d_rate,
+       {rounded_ratio_sql('r365', 'customers', 4)} AS repeat_365d_rate
+FROM g"""
+    sql["payment_mix_by_month"] = f"""WITH s_orders AS (SELECT DISTINCT * FROM shop_orders),
+s_payments AS (SELECT DISTINCT * FROM order_payments),
+om AS (SELECT order_id, min({month}) AS ms FROM s_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY order_id),
+g AS (SELECT om.ms, p.payment_type, COUNT(*) AS n, SUM({cents_sql('p.payment_value')}) AS paid,
+             AVG(p.payment_installments) AS inst
+      FROM s_payments p JOIN om ON p.order_id = om.order_id GROUP BY om.ms, p.payment_type),
+m AS (SELECT ms, SUM(paid) AS tot FROM g GROUP BY ms)
+SELECT g.ms AS month_start, g.payment_type, CAST(g.n AS BIGINT) AS payments, g.paid / 100.0 AS paid_value,
+       CASE WHEN m.tot = 0 THEN NULL ELSE g.paid::DOUBLE / m.tot::DOUBLE END AS value_share,
+       g.inst AS average_installments
+FROM g JOIN m ON g.ms = m.ms"""
+    created = "review_creation_date"
+    sql["review_response_times"] = WITH_FACT + f""",
+st AS (SELECT order_id, min(struct_pack(a := customer_state IS NULL, s := customer_state)).s AS customer_state
+       FROM fact GROUP BY order_id),
+r AS (SELECT v.*, st.customer_state,
+             (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0 AS h
+      FROM s_reviews v LEFT JOIN st ON v.order_id = st.order_id WHERE v.review_creation_date IS NOT NULL)
+SELECT customer_state, CAST(date_trunc('month', {utc_date_sql(created)}) AS DATE) AS month_start,
+       CAST(COUNT(*) AS BIGINT) AS reviews, CAST(COUNT(review_answer_timestamp) AS BIGINT) AS answered,
+       AVG(h) AS average_response_hours,
+       {rounded_ratio_sql('COUNT(*) FILTER (WHERE h <= 48)', 'COUNT(review_answer_timestamp)', 4)}
+           AS answered_within_48h_rate
+FROM r GROUP BY 1, 2"""
     return sql
 
 
 _STATEMENTS = _sql()
+COHORT_RETENTION_SQL = _STATEMENTS["cohort_retention"]
+PAYMENT_MIX_BY_MONTH_SQL = _STATEMENTS["payment_mix_by_month"]
+REVIEW_RESPONSE_TIMES_SQL = _STATEMENTS["review_response_times"]
 MEASURES_BY_STATE_SQL = _STATEMENTS["measures_by_state"]
 CALENDAR_KPIS_SQL = _STATEMENTS["calendar_kpis"]
 REVENUE_MONTH_OVER_MONTH_SQL = _STATEMENTS["revenue_month_over_month"]

@@ -19,6 +19,9 @@ CASES = [
     ("category_growth", r.category_growth, r.CATEGORY_GROWTH_SQL),
     ("revenue_reconciliation", r.revenue_reconciliation, r.REVENUE_RECONCILIATION_SQL),
     ("slice_fact", r.slice_fact, r.SLICE_FACT_SQL),
+    ("cohort_retention", r.cohort_retention, r.COHORT_RETENTION_SQL),
+    ("payment_mix_by_month", r.payment_mix_by_month, r.PAYMENT_MIX_BY_MONTH_SQL),
+    ("review_response_times", r.review_response_times, r.REVIEW_RESPONSE_TIMES_SQL),
 ]
 
 
