@@ -95,6 +95,27 @@ def order_fact(
     Amounts with nothing to sum are 0; so are line counts unless ``zero_fill_counts`` is
     off.  Instalments, payment types and review score stay NULL without children.
     """
+    return fact_from_rollups(
+        orders,
+        customers,
+        item_rollup(items),
+        payment_rollup(payments),
+        review_rollup(reviews),
+        run_time,
+        zero_fill_counts,
+    )
+
+
+def fact_from_rollups(
+    orders: DataFrame,
+    customers: DataFrame,
+    items_r: DataFrame,
+    payments_r: DataFrame,
+    reviews_r: DataFrame,
+    run_time: datetime,
+    zero_fill_counts: bool = True,
+) -> DataFrame:
+    """The fact from orders, buyer records and per-order rollups of the three children."""
     # rollups first: orders and all three rollups are partitioned on order_id, so these
     # joins need no further shuffle; the customer join then moves only the joined rows
     rolled = (
@@ -107,9 +128,9 @@ def order_fact(
             "order_delivered_customer_date",
             "order_estimated_delivery_date",
         )
-        .join(item_rollup(items), "order_id", "left")
-        .join(payment_rollup(payments), "order_id", "left")
-        .join(review_rollup(reviews), "order_id", "left")
+        .join(items_r, "order_id", "left")
+        .join(payments_r, "order_id", "left")
+        .join(reviews_r, "order_id", "left")
     )
     joined = enrich_customers(rolled, customers)
 
@@ -118,7 +139,7 @@ def order_fact(
         return F.coalesce(c, F.lit(0).cast("long")) if zero_fill_counts else c
 
     purchase_date = utc_date("order_purchase_timestamp")
-    fact = joined.select(
+    return joined.select(
         "order_id",
         "customer_unique_id",
         "customer_city",
@@ -147,7 +168,6 @@ def order_fact(
         ),
         F.lit(run_time).cast("timestamp").alias("_transformed_at"),
     )
-    return fact
 
 
 def lite_fact(

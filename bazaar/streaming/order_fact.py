@@ -1,10 +1,13 @@
 """A continuously maintained order fact over arriving order, line, payment and review files.
 
-The four sources are read as one stream of tagged rows.  Each micro-batch appends its
-rows to bronze (one folder per batch, so a replayed batch overwrites itself) and then
-rebuilds the fact rows of just the orders the batch touched, from everything received so
-far.  The fact is a changelog; the current fact holds, per order, the rows of the latest
-batch that touched it.  Buyer records are a dimension read as they stand at each batch.
+The four sources are read as one stream of tagged rows (each source's columns under a
+``{table}__`` prefix).  Exact repeated rows are dropped by streaming de-duplication, and
+the per-order rollups (sums, counts, small per-order sets, the order rows themselves) are
+kept in Spark's state store by a streaming aggregation on ``order_id``.  Each micro-batch
+therefore only touches the orders whose rollups it changed: it turns their rollups into
+fact rows, joins the buyer records (a dimension read as it stands at that batch) and
+writes them to a changelog.  The current fact holds, per order, the rows of the latest
+batch that changed it.
 """
 
 from __future__ import annotations
@@ -12,11 +15,12 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.money import cents
 from bazaar.operators.cleaning import drop_exact_duplicates
-from bazaar.operators.fact import FACT_COLUMNS, order_fact
+from bazaar.operators.fact import FACT_COLUMNS, fact_from_rollups
 from bazaar.sources.schemas import SOURCE_SCHEMAS
 from bazaar.streaming.feeds import file_stream
 
@@ -37,42 +41,63 @@ def tagged_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _received(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    path = f"{warehouse}/bronze/{table}"
-    try:
-        # batch folders add a batch_id column; rows are compared without it
-        return spark.read.parquet(path).select(*SOURCE_SCHEMAS[table].fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], SOURCE_SCHEMAS[table])
-        raise
+def _of(table: str, value: Column) -> Column:
+    return F.when(F.col("_table") == table, value)
+
+
+def order_rollup_stream(tagged: DataFrame) -> DataFrame:
+    """Per order id, the running rollups of everything received, exact repeats once."""
+    once = tagged.dropDuplicates()
+    o = "shop_orders"
+    order_row = F.struct(*[F.col(f"{o}__{c}").alias(c) for c in SOURCE_SCHEMAS[o].fieldNames()])
+    i, p, r = "order_items", "order_payments", "order_reviews"
+    return once.groupBy("order_id").agg(
+        F.collect_set(_of(o, order_row)).alias("_orders"),
+        F.count(_of(i, F.lit(1))).alias("_item_rows"),
+        F.sum(_of(i, cents(f"{i}__price"))).alias("item_cents"),
+        F.sum(_of(i, cents(f"{i}__freight_value"))).alias("freight_cents"),
+        F.collect_set(_of(i, F.col(f"{i}__product_id"))).alias("_products"),
+        F.collect_set(_of(i, F.col(f"{i}__seller_id"))).alias("_sellers"),
+        F.count(_of(p, F.lit(1))).alias("_payment_rows"),
+        F.sum(_of(p, cents(f"{p}__payment_value"))).alias("payment_cents"),
+        F.max(_of(p, F.col(f"{p}__payment_installments"))).alias("max_installments"),
+        F.collect_set(_of(p, F.col(f"{p}__payment_type"))).alias("_types"),
+        F.count(_of(r, F.lit(1))).alias("_review_rows"),
+        F.sum(_of(r, F.col(f"{r}__review_score").cast("long"))).alias("_score_sum"),
+        F.count(_of(r, F.col(f"{r}__review_score"))).alias("_score_n"),
+    )
+
+
+def fact_from_state(rollups: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:
+    """Fact rows of the orders in a batch of updated rollups."""
+    orders = rollups.select(F.explode("_orders").alias("o")).select("o.*")
+    items_r = rollups.filter(F.col("_item_rows") > 0).select(
+        "order_id",
+        "item_cents",
+        "freight_cents",
+        F.col("_item_rows").alias("item_count"),
+        F.size("_products").cast("long").alias("distinct_products"),
+        F.size("_sellers").cast("long").alias("seller_count"),
+    )
+    payments_r = rollups.filter(F.col("_payment_rows") > 0).select(
+        "order_id",
+        "payment_cents",
+        "max_installments",
+        F.concat_ws(",", F.sort_array("_types")).alias("payment_types"),
+    )
+    reviews_r = rollups.filter(F.col("_review_rows") > 0).select(
+        "order_id", (F.col("_score_sum").cast("double") / F.col("_score_n")).alias("review_score")
+    )
+    return fact_from_rollups(orders, customers, items_r, payments_r, reviews_r, run_time).select(*FACT_COLUMNS)
 
 
 def fact_batch_writer(warehouse: str, customers: DataFrame, run_time: datetime):
-    """The ``foreachBatch`` function: land the batch in bronze, rebuild touched orders."""
+    """The ``foreachBatch`` function: fact rows of the changed orders into the changelog."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            for t in STREAMED:
-                rows = batch.filter(F.col("_table") == t).select(
-                    *[F.col(f"{t}__{c}").alias(c) for c in SOURCE_SCHEMAS[t].fieldNames()]
-                )
-                rows.write.mode("overwrite").parquet(f"{warehouse}/bronze/{t}/batch_id={batch_id}")
-            touched = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-            received = {
-                t: drop_exact_duplicates(_received(spark, warehouse, t).join(touched, "order_id", "left_semi"))
-                for t in STREAMED
-            }
-            fact = order_fact(
-                received["shop_orders"],
-                customers,
-                received["order_items"],
-                received["order_payments"],
-                received["order_reviews"],
-                run_time,
-            ).select(*FACT_COLUMNS)
+            fact = fact_from_state(batch, customers, run_time)
             fact.write.mode("overwrite").parquet(f"{warehouse}/fact_log/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -92,8 +117,9 @@ def maintain_order_fact(
 ) -> None:
     """Process every available file of the four sources into the fact changelog."""
     q = (
-        tagged_stream(spark, folder, files_per_batch)
-        .writeStream.foreachBatch(fact_batch_writer(warehouse, drop_exact_duplicates(customers), run_time))
+        order_rollup_stream(tagged_stream(spark, folder, files_per_batch))
+        .writeStream.outputMode("update")
+        .foreachBatch(fact_batch_writer(warehouse, drop_exact_duplicates(customers), run_time))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -104,7 +130,7 @@ def maintain_order_fact(
 
 
 def current_fact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Per order, the fact rows of the latest batch that touched it."""
+    """Per order, the fact rows of the latest batch that changed it."""
     log = spark.read.parquet(f"{warehouse}/fact_log")
     newest = log.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, ["order_id", "batch_id"], "left_semi").select(*FACT_COLUMNS)
