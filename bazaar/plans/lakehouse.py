@@ -132,3 +132,101 @@ def partition_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     wh = fresh_folder(spark, "warehouse")
     _full_refresh(spark, root, wh, DEFAULT_RUN_TIME).collect()
     return _reconcile(spark, wh)
+
+
+def _sql() -> dict[str, str]:
+    from bazaar.plans.sql_parts import DAILY_CTE, FACT_CTE, RUN_TIME_SQL, SILVER_CTES, WITH_FACT, rounded_ratio_sql
+
+    raw_ctes = SILVER_CTES.replace("SELECT DISTINCT * FROM", "SELECT * FROM")
+    with_raw_fact = "WITH " + raw_ctes.strip() + ",\n" + FACT_CTE.strip() + "\n"
+    sql: dict[str, str] = {}
+    sql["lite_refresh"] = (
+        with_raw_fact
+        + ","
+        + DAILY_CTE
+        + """SELECT order_date, orders, customers, revenue, average_order_value, on_time_delivery_rate,
+       average_delivery_days, average_review_score FROM daily"""
+    )
+    sql["source_load"] = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}" for t in BATCH_SOURCES
+    )
+    sql["silver_dedup"] = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, CAST((SELECT COUNT(*) FROM {t}) AS BIGINT) AS bronze_rows, "
+        f"CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS silver_rows"
+        for t in BATCH_SOURCES
+    )
+    checks = f""", c AS (
+  SELECT (SELECT COUNT(*) FROM s_orders) AS src, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE item_revenue < 0 OR freight_value < 0 OR payment_value < 0) AS neg,
+         COUNT(*) FILTER (WHERE customer_unique_id IS NULL) AS miss,
+         (SELECT COUNT(*) FROM (SELECT order_id FROM fact GROUP BY order_id HAVING COUNT(*) > 1)) AS dup
+  FROM fact),
+checks AS (
+  SELECT 1 AS k, 'source_order_count' AS name, CASE WHEN src >= 1 THEN 'PASS' ELSE 'FAIL' END AS status,
+         CAST(src AS DOUBLE) AS observed, '>= 1' AS expectation FROM c
+  UNION ALL SELECT 2, 'fact_matches_orders', CASE WHEN n = src THEN 'PASS' ELSE 'FAIL' END, CAST(n AS DOUBLE),
+         '== ' || CAST(src AS VARCHAR) FROM c
+  UNION ALL SELECT 3, 'duplicate_order_rate', CASE WHEN dup = 0 THEN 'PASS' ELSE 'FAIL' END,
+         COALESCE({rounded_ratio_sql('dup', 'n', 6)}, 0.0), '<= 0.0' FROM c
+  UNION ALL SELECT 4, 'negative_amount_rate', CASE WHEN neg = 0 THEN 'PASS' ELSE 'FAIL' END,
+         COALESCE({rounded_ratio_sql('neg', 'n', 6)}, 0.0), '<= 0.0' FROM c
+  UNION ALL SELECT 5, 'missing_customer_rate',
+         CASE WHEN n = 0 OR miss::DOUBLE / n <= 0.001 THEN 'PASS' ELSE 'FAIL' END,
+         COALESCE({rounded_ratio_sql('miss', 'n', 6)}, 0.0), '<= 0.001' FROM c)
+"""
+    sql["quality_checks"] = WITH_FACT + checks + "SELECT name, status, observed, expectation FROM checks"
+    sql["full_refresh"] = sql["quality_checks"]
+    sql["quality_gate"] = (
+        WITH_FACT
+        + checks
+        + f"""SELECT {RUN_TIME_SQL} AS generated_at_utc,
+       CASE WHEN bool_and(status = 'PASS') THEN 'PASS' ELSE 'FAIL' END AS status,
+       list(struct_pack(name := name, status := status, observed := observed, expectation := expectation)
+            ORDER BY k) AS checks
+FROM checks"""
+    )
+    sql["fact_partition_publish"] = (
+        WITH_FACT
+        + "SELECT purchase_year, purchase_month, CAST(COUNT(*) AS BIGINT) AS rows FROM fact GROUP BY 1, 2"
+    )
+    label = "printf('%04d-%02d', purchase_year, purchase_month)"
+    sql["run_ledger"] = (
+        WITH_FACT
+        + f"""SELECT {RUN_TIME_SQL} AS last_successful_run,
+       list(DISTINCT {label} ORDER BY {label}) FILTER (WHERE purchase_year IS NOT NULL) AS processed_partitions
+FROM fact"""
+    )
+    sql["partition_reconciliation"] = (
+        WITH_FACT
+        + f"""SELECT CASE WHEN purchase_year IS NULL THEN NULL ELSE {label} END AS partition,
+       CAST(COUNT(*) AS BIGINT) AS fact_rows, purchase_year IS NOT NULL AS in_ledger,
+       CASE WHEN purchase_year IS NULL THEN 'unrecorded' ELSE 'ok' END AS status
+FROM fact GROUP BY purchase_year, purchase_month"""
+    )
+    from bazaar.plans.marts import CUSTOMER_RFM_SQL, SELLER_PERFORMANCE_SQL
+
+    sql["gold_catalog_register"] = (
+        WITH_FACT
+        + ","
+        + DAILY_CTE
+        + f"""SELECT 'fact_orders' AS table_name,
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT purchase_year, purchase_month FROM fact)) AS BIGINT) AS partitions,
+       CAST((SELECT COUNT(*) FROM fact) AS BIGINT) AS row_count
+UNION ALL SELECT 'daily_sales_kpis', 0, (SELECT COUNT(*) FROM daily)
+UNION ALL SELECT 'seller_performance', 0, (SELECT COUNT(*) FROM ({SELLER_PERFORMANCE_SQL}))
+UNION ALL SELECT 'customer_rfm', 0, (SELECT COUNT(*) FROM ({CUSTOMER_RFM_SQL}))"""
+    )
+    return sql
+
+
+_STATEMENTS = _sql()
+LITE_REFRESH_SQL = _STATEMENTS["lite_refresh"]
+SOURCE_LOAD_SQL = _STATEMENTS["source_load"]
+SILVER_DEDUP_SQL = _STATEMENTS["silver_dedup"]
+QUALITY_CHECKS_SQL = _STATEMENTS["quality_checks"]
+FULL_REFRESH_SQL = _STATEMENTS["full_refresh"]
+QUALITY_GATE_SQL = _STATEMENTS["quality_gate"]
+FACT_PARTITION_PUBLISH_SQL = _STATEMENTS["fact_partition_publish"]
+RUN_LEDGER_SQL = _STATEMENTS["run_ledger"]
+PARTITION_RECONCILIATION_SQL = _STATEMENTS["partition_reconciliation"]
+GOLD_CATALOG_REGISTER_SQL = _STATEMENTS["gold_catalog_register"]
