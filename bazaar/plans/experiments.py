@@ -155,7 +155,7 @@ def lift_measures_from(metrics: DataFrame) -> DataFrame:
 def lift_measures(spark: SparkSession, root: str) -> DataFrame:
     """Lift measures over the metric rows stored by one experiment run."""
     out = fresh_folder(spark, "experiment")
-    run_experiment(spark, silver_fact(spark, root), out).collect()
+    run_experiment(spark, silver_fact(spark, root), out)
     metrics = read_csv_result(spark, f"{out}/experiment_metrics", METRIC_SCHEMA)
     return lift_measures_from(metrics)
 
@@ -286,3 +286,28 @@ GUARDRAIL_CHECK_SQL = (
 
 HASH_SAMPLE_ORDERS_SQL = f"""SELECT DISTINCT order_id, {_u(20260911, 'order_id')} AS sample_u
 FROM shop_orders WHERE order_id IS NOT NULL AND {_u(20260911, 'order_id')} < 0.1"""
+
+
+def _sample_size_sql() -> str:
+    from bazaar.functions.stats import normal_quantile
+
+    za, zb = normal_quantile(0.975), normal_quantile(0.8)
+    return (
+        WITH_FACT
+        + ASSIGN_CTE
+        + f""", c AS (
+  SELECT COUNT(order_id) FILTER (WHERE variant = 'control') AS nc,
+         COUNT(order_id) FILTER (WHERE variant = 'treatment') AS nt,
+         SUM(CAST(outcome_u < prob AS INTEGER)) FILTER (WHERE variant = 'control') AS xc
+  FROM asg),
+p AS (SELECT *, xc::DOUBLE / nc AS p1 FROM c),
+q AS (SELECT *, p1 + 0.015 AS p2, (p1 + p1 + 0.015) / 2 AS qq FROM p),
+r AS (SELECT *, CAST(ceil(pow({za!r} * sqrt(2 * qq * (1 - qq)) + {zb!r} * sqrt(p1 * (1 - p1) + p2 * (1 - p2)), 2)
+                         / (0.015 * 0.015)) AS BIGINT) AS need FROM q)
+SELECT p1 AS baseline_rate, need AS required_per_arm, CAST(nc AS BIGINT) AS control_users,
+       CAST(nt AS BIGINT) AS treatment_users, nc >= need AND nt >= need AS enough
+FROM r"""
+    )
+
+
+SAMPLE_SIZE_CHECK_SQL = _sample_size_sql()

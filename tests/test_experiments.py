@@ -167,6 +167,7 @@ SQL_CASES = [
     ("covariate_balance", jobs.covariate_balance, jobs.COVARIATE_BALANCE_SQL),
     ("guardrail_check", jobs.guardrail_check, jobs.GUARDRAIL_CHECK_SQL),
     ("hash_sample_orders", jobs.hash_sample_orders, jobs.HASH_SAMPLE_ORDERS_SQL),
+    ("sample_size_check", jobs.sample_size_check, jobs.SAMPLE_SIZE_CHECK_SQL),
 ]
 
 
