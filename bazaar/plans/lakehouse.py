@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS
-from bazaar.operators.quality import REPORT_SCHEMA, gate, quality_checks as _checks, quality_report
+from bazaar.operators.quality import REPORT_SCHEMA, gate, quality_checks as checks_of, quality_report
 from bazaar.plans.inputs import DEFAULT_RUN_TIME, silver_fact, silver_tables
 from bazaar.plans.ledger import latest_state
 from bazaar.plans.refresh import (
@@ -72,14 +72,14 @@ def silver_dedup(spark: SparkSession, root: str, run_time: datetime = DEFAULT_RU
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The five publication checks on silver orders and the fact."""
     t = silver_tables(spark, root, ("shop_orders",))
-    return _checks(t["shop_orders"], silver_fact(spark, root))
+    return checks_of(t["shop_orders"], silver_fact(spark, root))
 
 
 def quality_gate(spark: SparkSession, root: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Save the quality report as JSON, read it back, and stop when a check fails."""
     out = fresh_folder(spark, "reports")
     t = silver_tables(spark, root, ("shop_orders",))
-    write_json(quality_report(_checks(t["shop_orders"], silver_fact(spark, root)), run_time), out)
+    write_json(quality_report(checks_of(t["shop_orders"], silver_fact(spark, root)), run_time), out)
     report = read_json(spark, out, REPORT_SCHEMA)
     gate(report)
     return report
