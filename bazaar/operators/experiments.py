@@ -499,7 +499,7 @@ def sequential_looks(assignments_dated: DataFrame, date_col: str = "look_date",
         "z_score",
         "boundary",
         "crossed",
-        (F.col(date_col) == first).alias("first_crossing"),
+        F.coalesce(F.col(date_col) == first, F.lit(False)).alias("first_crossing"),
     )
 
 
