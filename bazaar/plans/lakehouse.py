@@ -30,6 +30,7 @@ from bazaar.session import fresh_folder
 from bazaar.sources.catalog import register_table
 from bazaar.sources.schemas import BATCH_SOURCES
 from bazaar.sources.sinks import read_json, write_json, write_table
+from bazaar.plans.sql_parts import naive_utc
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -225,8 +226,8 @@ SOURCE_LOAD_SQL = _STATEMENTS["source_load"]
 SILVER_DEDUP_SQL = _STATEMENTS["silver_dedup"]
 QUALITY_CHECKS_SQL = _STATEMENTS["quality_checks"]
 FULL_REFRESH_SQL = _STATEMENTS["full_refresh"]
-QUALITY_GATE_SQL = _STATEMENTS["quality_gate"]
+QUALITY_GATE_SQL = naive_utc(_STATEMENTS["quality_gate"], ("generated_at_utc",))
 FACT_PARTITION_PUBLISH_SQL = _STATEMENTS["fact_partition_publish"]
-RUN_LEDGER_SQL = _STATEMENTS["run_ledger"]
+RUN_LEDGER_SQL = naive_utc(_STATEMENTS["run_ledger"], ("last_successful_run",))
 PARTITION_RECONCILIATION_SQL = _STATEMENTS["partition_reconciliation"]
 GOLD_CATALOG_REGISTER_SQL = _STATEMENTS["gold_catalog_register"]

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.operators import marts
 from bazaar.operators.fact import FACT_COLUMNS, bi_fact as _bi_fact
 from bazaar.plans.inputs import silver_fact, silver_tables
-from bazaar.plans.sql_parts import DAILY_CTE, WITH_FACT
+from bazaar.plans.sql_parts import DAILY_CTE, FACT_TIMESTAMPS, WITH_FACT, naive_utc
 
-ORDER_FACT_SQL = WITH_FACT + "SELECT * FROM fact"
+ORDER_FACT_SQL = naive_utc(WITH_FACT + "SELECT * FROM fact", FACT_TIMESTAMPS)
 
 DAILY_SALES_KPIS_SQL = WITH_FACT + "," + DAILY_CTE + "SELECT * FROM daily"
 
@@ -40,6 +40,7 @@ BI_FACT_SQL = (
        _transformed_at, CAST(order_purchase_timestamp AT TIME ZONE 'UTC' AS DATE) AS order_purchase_date
 FROM fact"""
 )
+BI_FACT_SQL = naive_utc(BI_FACT_SQL, FACT_TIMESTAMPS)
 
 
 def order_fact(spark: SparkSession, root: str) -> DataFrame:

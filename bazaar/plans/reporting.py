@@ -12,6 +12,7 @@ from bazaar.functions.money import cents, cents_to_double
 from bazaar.operators import behaviour, marts, measures
 from bazaar.operators.experiments import experiment_assignments
 from bazaar.plans.inputs import fact_from, silver_fact, silver_tables
+from bazaar.plans.sql_parts import naive_utc
 
 FACT_SOURCES = ("shop_orders", "shop_customers", "order_items", "order_payments", "order_reviews")
 
@@ -364,4 +365,4 @@ DELIVERY_BY_STATE_MONTH_SQL = _STATEMENTS["delivery_by_state_month"]
 CATEGORY_PERFORMANCE_SQL = _STATEMENTS["category_performance"]
 CATEGORY_GROWTH_SQL = _STATEMENTS["category_growth"]
 REVENUE_RECONCILIATION_SQL = _STATEMENTS["revenue_reconciliation"]
-SLICE_FACT_SQL = _STATEMENTS["slice_fact"]
+SLICE_FACT_SQL = naive_utc(_STATEMENTS["slice_fact"], ("order_purchase_timestamp",))

@@ -109,3 +109,18 @@ daily AS (
   FROM fact WHERE order_status = 'delivered'
   GROUP BY 1)
 """
+
+
+def naive_utc(sql: str, cols: tuple[str, ...]) -> str:
+    """Wrap a statement so that its timestamp columns come out as naive UTC values."""
+    repl = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in cols)
+    return f"SELECT * REPLACE ({repl}) FROM ({sql})"
+
+
+FACT_TIMESTAMPS = (
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "_transformed_at",
+)

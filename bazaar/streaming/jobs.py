@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.plans.inputs import DEFAULT_RUN_TIME, raw
+from bazaar.plans.sql_parts import naive_utc
 from bazaar.session import fresh_folder
 from bazaar.streaming import feeds
 from bazaar.streaming.order_fact import current_fact, maintain_order_fact
@@ -100,7 +101,7 @@ def _hour(col: str) -> str:
     return f"to_timestamp(floor(epoch({col}) / 3600) * 3600)"
 
 
-STATUS_STREAM_COUNTS_SQL = f"""WITH r AS (
+_STATUS_STREAM_COUNTS_SQL = f"""WITH r AS (
   SELECT change_id, lower(trim(order_status)) AS order_status, {_hour('changed_at')} AS ws, received_at
   FROM status_changes)
 SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, order_status,
@@ -108,13 +109,17 @@ SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, order_status,
 FROM r WHERE received_at <= ws + INTERVAL 73 HOUR
 GROUP BY ws, order_status"""
 
-STATUS_STREAM_DEDUP_SQL = """SELECT DISTINCT ON (change_id) change_id, order_id, order_status, changed_at, received_at
+_STATUS_STREAM_DEDUP_SQL = """SELECT DISTINCT ON (change_id) change_id, order_id, order_status, changed_at, received_at
 FROM status_changes ORDER BY change_id, received_at, changed_at, order_id, order_status"""
 
-STATUS_STREAM_LATEST_SQL = """SELECT DISTINCT ON (order_id) order_id, lower(trim(order_status)) AS order_status,
+_STATUS_STREAM_LATEST_SQL = """SELECT DISTINCT ON (order_id) order_id, lower(trim(order_status)) AS order_status,
        changed_at, change_id
 FROM status_changes ORDER BY order_id, changed_at DESC, change_id DESC"""
 
 ORDER_STREAM_DAILY_COUNTS_SQL = """SELECT CAST(order_purchase_timestamp AT TIME ZONE 'UTC' AS DATE) AS order_date,
        order_status, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders
 FROM shop_orders GROUP BY 1, 2"""
+
+STATUS_STREAM_COUNTS_SQL = naive_utc(_STATUS_STREAM_COUNTS_SQL, ("window_start", "window_end"))
+STATUS_STREAM_DEDUP_SQL = naive_utc(_STATUS_STREAM_DEDUP_SQL, ("changed_at", "received_at"))
+STATUS_STREAM_LATEST_SQL = naive_utc(_STATUS_STREAM_LATEST_SQL, ("changed_at",))
