@@ -144,3 +144,32 @@ def test_odd_tables_fail_the_gate(spark, odd):
     with pytest.raises(QualityGateError) as err:
         lakehouse.quality_gate(spark, odd)
     assert "duplicate_order_rate" in err.value.failed
+
+
+def test_quarantine_splits_every_distinct_row_once(spark, odd):
+    from bazaar.operators.contracts import CONTRACTS, quarantine
+    from bazaar.plans.inputs import raw
+
+    t = raw(spark, odd, [k.table for k in CONTRACTS])
+    for k in CONTRACTS:
+        clean, bad = quarantine(t[k.table], k)
+        distinct = t[k.table].distinct()
+        assert clean.count() + bad.count() == distinct.count(), k.table
+        back = clean.unionByName(bad.drop("reasons", "row_key"))
+        assert back.exceptAll(distinct).count() == 0, k.table
+
+
+def test_catalog_registration_is_repeatable(spark, sf001):
+    from bazaar.plans.lakehouse import register_gold
+
+    wh = os.path.join(tempfile.mkdtemp(prefix="wh-"), "warehouse")
+    full_refresh(spark, sf001, wh, RUN).collect()
+    first = {r.table_name: (r.partitions, r.row_count) for r in register_gold(spark, wh, "gold_test").collect()}
+    again = {r.table_name: (r.partitions, r.row_count) for r in register_gold(spark, wh, "gold_test").collect()}
+    assert first == again
+    fact = spark.read.parquet(f"{wh}/gold/fact_orders")
+    extra = fact.limit(3).withColumn("purchase_year", F.lit(2031)).withColumn("purchase_month", F.lit(1))
+    extra.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{wh}/gold/fact_orders")
+    later = {r.table_name: (r.partitions, r.row_count) for r in register_gold(spark, wh, "gold_test").collect()}
+    assert later["fact_orders"] == (first["fact_orders"][0] + 1, first["fact_orders"][1] + 3)
+    assert spark.sql("SELECT COUNT(*) AS n FROM gold_test.daily_sales_kpis").first().n == first["daily_sales_kpis"][1]
