@@ -77,13 +77,16 @@ def stamp(df: DataFrame, name: str, at: datetime) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Header CSV, read as text and then typed by ``schema`` with lenient casts.
 
-    Quoted fields may span lines and escape quotes by doubling them, as exporters write them.
+    Quoted fields may span lines and escape quotes by doubling them, as exporters write them;
+    surrounding blanks are kept, since dirty values must reach the checks as they are.
     """
     raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     df = normalize_columns(raw)

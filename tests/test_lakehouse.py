@@ -173,3 +173,25 @@ def test_catalog_registration_is_repeatable(spark, sf001):
     later = {r.table_name: (r.partitions, r.row_count) for r in register_gold(spark, wh, "gold_test").collect()}
     assert later["fact_orders"] == (first["fact_orders"][0] + 1, first["fact_orders"][1] + 3)
     assert spark.sql("SELECT COUNT(*) AS n FROM gold_test.daily_sales_kpis").first().n == first["daily_sales_kpis"][1]
+
+
+def test_full_refresh_from_csv_equals_parquet(spark, sf001, tmp_path):
+    csv_root = tmp_path / "csv"
+    for name in BATCH_SOURCES:
+        df = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        df.coalesce(1).write.option("header", True).option("escape", '"').option(
+            "timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+        ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(
+            str(csv_root / f"{name}.csv")
+        )
+    a = str(tmp_path / "from_parquet")
+    b = str(tmp_path / "from_csv")
+    full_refresh(spark, sf001, a, RUN).collect()
+    full_refresh(spark, str(csv_root), b, RUN, fmt="csv").collect()
+    for t in ("fact_orders", "daily_sales_kpis", "seller_performance", "customer_rfm"):
+        x = spark.read.parquet(f"{a}/gold/{t}")
+        y = spark.read.parquet(f"{b}/gold/{t}").select(*x.columns)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, t
+    reviews = spark.read.parquet(f"{b}/silver/order_reviews")
+    assert dict(reviews.dtypes)["review_score"] == "int"
+    assert reviews.filter(F.col("review_comment_message").contains("\n")).count() > 0
