@@ -177,3 +177,13 @@ def test_views_and_sql(spark, fact):
 
     register_views({"edge_fact": fact})
     assert sql(spark, "SELECT COUNT(*) AS n FROM edge_fact").first().n == 5
+
+
+def test_zero_fill_and_date_bounds(spark):
+    from bazaar.operators.cleaning import date_bounds, zero_fill
+
+    df = spark.createDataFrame([(None, None, date(2024, 1, 3)), (2, 1.5, None), (None, 2.0, date(2024, 1, 1))], "n long, x double, d date")
+    filled = zero_fill(df, ["n", "x"]).collect()
+    assert [(r.n, r.x) for r in filled] == [(0, 0.0), (2, 1.5), (0, 2.0)]
+    b = date_bounds(df, "d").first()
+    assert (b.start, b.end) == (date(2024, 1, 1), date(2024, 1, 3))
