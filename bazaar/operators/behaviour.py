@@ -119,3 +119,50 @@ def order_states(fact: DataFrame) -> DataFrame:
             "customer_state"
         )
     )
+
+
+def delivery_promise_accuracy(fact: DataFrame) -> DataFrame:
+    """Per customer state and purchase month of delivered orders with both dates: how the
+    delivery date compared with the estimate (slack = estimated date minus delivered date)."""
+    d = filter_status(
+        fact,
+        ("delivered",),
+        ("order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"),
+    )
+    slack = F.datediff(utc_date("order_estimated_delivery_date"), utc_date("order_delivered_customer_date"))
+    g = d.groupBy("customer_state", month_start("order_purchase_timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(slack).alias("_slack"),
+        F.count(F.when(slack < 0, F.lit(1))).alias("_late"),
+        F.count(F.when(slack > 7, F.lit(1))).alias("_early"),
+    )
+    return g.select(
+        "customer_state",
+        "month_start",
+        F.col("orders").cast("long"),
+        rounded_ratio("_slack", "orders", 2).alias("average_slack_days"),
+        rounded_ratio("_late", "orders", 4).alias("late_share"),
+        rounded_ratio("_early", "orders", 4).alias("over_a_week_early_share"),
+    )
+
+
+def seller_cohorts(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per purchase month: active sellers, sellers in their first month, returning sellers,
+    and the share of item revenue that new sellers brought."""
+    lines = items.filter(F.col("seller_id").isNotNull()).join(order_months(orders), "order_id")
+    monthly = lines.groupBy("seller_id", "month_start").agg(F.sum(cents("price")).alias("_rev"))
+    first = monthly.groupBy("seller_id").agg(F.min("month_start").alias("_first"))
+    tagged = monthly.join(first, "seller_id").withColumn("_new", F.col("month_start") == F.col("_first"))
+    g = tagged.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("active_sellers"),
+        F.count(F.when(F.col("_new"), F.lit(1))).alias("new_sellers"),
+        F.sum("_rev").alias("_all"),
+        F.coalesce(F.sum(F.when(F.col("_new"), F.col("_rev"))), F.lit(0)).alias("_new_rev"),
+    )
+    return g.select(
+        "month_start",
+        F.col("active_sellers").cast("long"),
+        F.col("new_sellers").cast("long"),
+        (F.col("active_sellers") - F.col("new_sellers")).cast("long").alias("returning_sellers"),
+        rounded_ratio("_new_rev", "_all", 4).alias("new_seller_revenue_share"),
+    )

@@ -108,6 +108,17 @@ def review_response_times(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.review_response_times(t["order_reviews"], behaviour.order_states(fact_from(t)), 48)
 
 
+def delivery_promise_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How delivery dates compare with the estimates, per customer state and month."""
+    return behaviour.delivery_promise_accuracy(silver_fact(spark, root))
+
+
+def seller_cohort_growth(spark: SparkSession, root: str) -> DataFrame:
+    """New and returning sellers per month and the new sellers' revenue share."""
+    t = silver_tables(spark, root, ("order_items", "shop_orders"))
+    return behaviour.seller_cohorts(t["order_items"], t["shop_orders"])
+
+
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Money totals of sources, fact and seller mart side by side, in one row."""
     t = silver_tables(spark, root, FACT_SOURCES + ("sellers",))
@@ -348,10 +359,34 @@ SELECT customer_state, CAST(date_trunc('month', {utc_date_sql(created)}) AS DATE
        {rounded_ratio_sql('COUNT(*) FILTER (WHERE h <= 48)', 'COUNT(review_answer_timestamp)', 4)}
            AS answered_within_48h_rate
 FROM r GROUP BY 1, 2"""
+    est, dlv = "order_estimated_delivery_date", "order_delivered_customer_date"
+    slack = f"date_diff('day', {utc_date_sql(dlv)}, {utc_date_sql(est)})"
+    sql["delivery_promise_accuracy"] = WITH_FACT + f"""SELECT customer_state, {month} AS month_start,
+       CAST(COUNT(*) AS BIGINT) AS orders,
+       {rounded_ratio_sql(f'SUM({slack})', 'COUNT(*)', 2)} AS average_slack_days,
+       {rounded_ratio_sql(f'COUNT(*) FILTER (WHERE {slack} < 0)', 'COUNT(*)', 4)} AS late_share,
+       {rounded_ratio_sql(f'COUNT(*) FILTER (WHERE {slack} > 7)', 'COUNT(*)', 4)} AS over_a_week_early_share
+FROM fact WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+  AND {dlv} IS NOT NULL AND {est} IS NOT NULL
+GROUP BY 1, 2"""
+    sql["seller_cohort_growth"] = f"""WITH s_orders AS (SELECT DISTINCT * FROM shop_orders),
+s_items AS (SELECT DISTINCT * FROM order_items),
+om AS (SELECT order_id, min({month}) AS ms FROM s_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY order_id),
+sm AS (SELECT i.seller_id, om.ms, SUM({cents_sql('i.price')}) AS rev
+       FROM s_items i JOIN om ON i.order_id = om.order_id WHERE i.seller_id IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT seller_id, min(ms) AS first_ms FROM sm GROUP BY seller_id),
+t AS (SELECT sm.*, sm.ms = f.first_ms AS is_new FROM sm JOIN f ON sm.seller_id = f.seller_id)
+SELECT ms AS month_start, CAST(COUNT(*) AS BIGINT) AS active_sellers,
+       CAST(COUNT(*) FILTER (WHERE is_new) AS BIGINT) AS new_sellers,
+       CAST(COUNT(*) FILTER (WHERE NOT is_new) AS BIGINT) AS returning_sellers,
+       {rounded_ratio_sql('COALESCE(SUM(rev) FILTER (WHERE is_new), 0)', 'SUM(rev)', 4)} AS new_seller_revenue_share
+FROM t GROUP BY ms"""
     return sql
 
 
 _STATEMENTS = _sql()
+DELIVERY_PROMISE_ACCURACY_SQL = _STATEMENTS["delivery_promise_accuracy"]
+SELLER_COHORT_GROWTH_SQL = _STATEMENTS["seller_cohort_growth"]
 COHORT_RETENTION_SQL = _STATEMENTS["cohort_retention"]
 PAYMENT_MIX_BY_MONTH_SQL = _STATEMENTS["payment_mix_by_month"]
 REVIEW_RESPONSE_TIMES_SQL = _STATEMENTS["review_response_times"]

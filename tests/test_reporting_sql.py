@@ -22,6 +22,8 @@ CASES = [
     ("cohort_retention", r.cohort_retention, r.COHORT_RETENTION_SQL),
     ("payment_mix_by_month", r.payment_mix_by_month, r.PAYMENT_MIX_BY_MONTH_SQL),
     ("review_response_times", r.review_response_times, r.REVIEW_RESPONSE_TIMES_SQL),
+    ("delivery_promise_accuracy", r.delivery_promise_accuracy, r.DELIVERY_PROMISE_ACCURACY_SQL),
+    ("seller_cohort_growth", r.seller_cohort_growth, r.SELLER_COHORT_GROWTH_SQL),
 ]
 
 
