@@ -80,18 +80,18 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], order: str = "batch_id")
 def status_counts_stream(feed: DataFrame, allowance_hours: int = 72) -> DataFrame:
     """Hourly counts of distinct changes by event time and normalised status.
 
-    A change counts in its window only when received within the allowance after the
-    window's end; the deadline is checked per row, so any receipt on time makes it count.
+    Each change id counts once, at its earliest receipt (see :func:`dedup_stream`), and
+    only when that receipt came within the allowance after its window's end.
     """
+    first = dedup_stream(feed)
     start = F.window("changed_at", "1 hour").start
-    on_time = feed.withColumn("_window_start", start).filter(
+    on_time = first.withColumn("_window_start", start).filter(
         F.col("received_at") <= F.col("_window_start") + F.expr(f"INTERVAL {allowance_hours + 1} HOURS")
     )
     keyed = on_time.withColumn("order_status", F.lower(F.trim("order_status"))).withWatermark(
         "changed_at", f"{allowance_hours + 1} hours"
     )
-    once = keyed.dropDuplicatesWithinWatermark(["change_id"])
-    return once.groupBy(F.window("changed_at", "1 hour").alias("w"), "order_status").agg(
+    return keyed.groupBy(F.window("changed_at", "1 hour").alias("w"), "order_status").agg(
         F.count(F.lit(1)).alias("changes")
     ).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_status", "changes"

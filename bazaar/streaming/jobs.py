@@ -101,11 +101,12 @@ def _hour(col: str) -> str:
     return f"to_timestamp(floor(epoch({col}) / 3600) * 3600)"
 
 
-_STATUS_STREAM_COUNTS_SQL = f"""WITH r AS (
-  SELECT change_id, lower(trim(order_status)) AS order_status, {_hour('changed_at')} AS ws, received_at
-  FROM status_changes)
+_STATUS_STREAM_COUNTS_SQL = f"""WITH first AS (
+  SELECT DISTINCT ON (change_id) change_id, lower(trim(order_status)) AS order_status, changed_at, received_at
+  FROM status_changes ORDER BY change_id, received_at, changed_at, order_id, order_status),
+r AS (SELECT *, {_hour('changed_at')} AS ws FROM first)
 SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, order_status,
-       CAST(COUNT(DISTINCT change_id) AS BIGINT) AS changes
+       CAST(COUNT(*) AS BIGINT) AS changes
 FROM r WHERE received_at <= ws + INTERVAL 73 HOUR
 GROUP BY ws, order_status"""
 

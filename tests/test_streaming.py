@@ -63,7 +63,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,table,order,sql", CASES, ids=[c[0] for c in CASES])
-def test_stream_restart_matches_batch(spark, sf001, name, job, table, order, sql):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_stream_restart_matches_batch(spark, request, scale, name, job, table, order, sql):
+    sf001 = request.getfixturevalue(scale)
     src, paths = staged(sf001, table, 6, order)
     out = tempfile.mkdtemp(prefix="stream-out-")
     sink, cp = os.path.join(out, "table"), os.path.join(out, "checkpoint")
