@@ -6,17 +6,16 @@ failure, so each batch lands exactly once.  The current table is the changelog r
 the latest row per key.  State lives in Spark's checkpointed state store, so a stopped job
 restarts from its checkpoint without loss or double counting.
 
-Event-time windows assume the feed's files arrive in receipt order; the watermark then
-never discards a change that is still within its lateness allowance.
+Everything here is native Spark: first receipts, latest statuses and order counts are
+streaming aggregations whose results do not depend on arrival order or batching.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-import pandas as pd
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.functions.dates import utc_date
 from bazaar.sources.schemas import SOURCE_SCHEMAS
@@ -77,50 +76,62 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], order: str = "batch_id")
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def status_counts_stream(feed: DataFrame, allowance_hours: int = 72) -> DataFrame:
-    """Hourly counts of distinct changes by event time and normalised status.
+def first_receipts_stream(feed: DataFrame) -> DataFrame:
+    """Per change id, its earliest receipt so far, emitted only by the batch that brought it.
 
-    Each change id counts once, at its earliest receipt (see :func:`dedup_stream`), and
-    only when that receipt came within the allowance after its window's end.
+    A streaming aggregation keeps ``min`` over (received_at, changed_at, order_id, status)
+    per change id in the state store, so the result does not depend on arrival order or
+    batching.  Each row also carries the micro-batch time (``current_timestamp`` is fixed
+    per batch and replayed identically after a restart); a change is emitted only when the
+    batch that delivered its current earliest receipt is the batch being processed, so
+    redeliveries and repeats add nothing.
     """
-    first = dedup_stream(feed)
-    start = F.window("changed_at", "1 hour").start
-    on_time = first.withColumn("_window_start", start).filter(
-        F.col("received_at") <= F.col("_window_start") + F.expr(f"INTERVAL {allowance_hours + 1} HOURS")
-    )
-    keyed = on_time.withColumn("order_status", F.lower(F.trim("order_status"))).withWatermark(
-        "changed_at", f"{allowance_hours + 1} hours"
+    order = F.struct("received_at", "changed_at", "order_id", "order_status")
+    seen = feed.withColumn("_batch_time", F.current_timestamp())
+    agg = seen.groupBy("change_id").agg(
+        F.min(order).alias("_first"),
+        F.min_by("_batch_time", order).alias("_first_from"),
+        F.max("_batch_time").alias("_now"),
     )
-    return keyed.groupBy(F.window("changed_at", "1 hour").alias("w"), "order_status").agg(
-        F.count(F.lit(1)).alias("changes")
-    ).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_status", "changes"
+    return agg.filter(F.col("_first_from") == F.col("_now")).select(
+        "change_id",
+        F.col("_first.order_id").alias("order_id"),
+        F.col("_first.order_status").alias("order_status"),
+        F.col("_first.changed_at").alias("changed_at"),
+        F.col("_first.received_at").alias("received_at"),
     )
 
 
 DEDUP_SCHEMA = "change_id long, order_id string, order_status string, changed_at timestamp, received_at timestamp"
-_DEDUP_STATE = "received_at timestamp"
 
 
-def _first_receipt():
-    # built as a closure so that it travels to executors by value
-    def first(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True)
-        head = frame.sort_values(["received_at", "changed_at", "order_id", "order_status"]).iloc[:1]
-        if state.exists:
-            (seen,) = state.get
-            if pd.Timestamp(head["received_at"].iloc[0]) >= pd.Timestamp(seen):
-                return
-        state.update((head["received_at"].iloc[0].to_pydatetime(),))
-        yield head[["change_id", "order_id", "order_status", "changed_at", "received_at"]]
+def current_first_receipts(log: DataFrame) -> DataFrame:
+    """The change table: one row per change id with its earliest receipt in the log."""
+    first = log.groupBy("change_id").agg(
+        F.min(F.struct("received_at", "changed_at", "order_id", "order_status")).alias("f")
+    )
+    return first.select(
+        "change_id",
+        F.col("f.order_id").alias("order_id"),
+        F.col("f.order_status").alias("order_status"),
+        F.col("f.changed_at").alias("changed_at"),
+        F.col("f.received_at").alias("received_at"),
+    )
 
-    return first
 
+def hourly_counts(changes: DataFrame, allowance_hours: int = 72) -> DataFrame:
+    """Hourly counts by event time and normalised status of changes received in time.
 
-def dedup_stream(feed: DataFrame) -> DataFrame:
-    """Each change once, at its earliest receipt seen so far (state kept per change id)."""
-    return feed.groupBy("change_id").applyInPandasWithState(
-        _first_receipt(), DEDUP_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+    A change counts in its window only when its earliest receipt came no later than the
+    allowance after the window's end.
+    """
+    w = F.window("changed_at", "1 hour")
+    dated = changes.withColumn("_w", w)
+    on_time = dated.filter(F.col("received_at") <= F.col("_w.end") + F.expr(f"INTERVAL {allowance_hours} HOURS"))
+    return (
+        on_time.groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                        F.lower(F.trim("order_status")).alias("order_status"))
+        .agg(F.count(F.lit(1)).alias("changes"))
     )
 
 
@@ -145,12 +156,13 @@ def order_day_counts_stream(orders: DataFrame) -> DataFrame:
 __all__ = [
     "DEDUP_SCHEMA",
     "changelog_writer",
-    "dedup_stream",
+    "current_first_receipts",
+    "first_receipts_stream",
+    "hourly_counts",
     "file_stream",
     "latest_per_key",
     "latest_status_stream",
     "order_day_counts_stream",
     "read_changelog",
     "run_to_changelog",
-    "status_counts_stream",
 ]

@@ -26,29 +26,22 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def status_counts(spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch=None) -> DataFrame:
     feed = feeds.file_stream(spark, folder, "status_changes", files_per_batch)
-    feeds.run_to_changelog(feeds.status_counts_stream(feed), sink, checkpoint, "update")
+    feeds.run_to_changelog(feeds.first_receipts_stream(feed), sink, checkpoint, "update")
     from pyspark.sql.types import _parse_datatype_string
 
-    log = feeds.read_changelog(spark, sink, _parse_datatype_string(COUNT_SCHEMA))
-    current = feeds.latest_per_key(log, ["window_start", "order_status"])
-    return current.select("window_start", "window_end", "order_status", "changes")
+    log = feeds.read_changelog(spark, sink, _parse_datatype_string(feeds.DEDUP_SCHEMA))
+    return feeds.hourly_counts(feeds.current_first_receipts(log.drop("batch_id")), 72).select(
+        "window_start", "window_end", "order_status", "changes"
+    )
 
 
 def status_dedup(spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch=None) -> DataFrame:
     feed = feeds.file_stream(spark, folder, "status_changes", files_per_batch)
-    feeds.run_to_changelog(feeds.dedup_stream(feed), sink, checkpoint, "append")
-    from pyspark.sql import functions as F
+    feeds.run_to_changelog(feeds.first_receipts_stream(feed), sink, checkpoint, "update")
     from pyspark.sql.types import _parse_datatype_string
 
     log = feeds.read_changelog(spark, sink, _parse_datatype_string(feeds.DEDUP_SCHEMA))
-    first = log.groupBy("change_id").agg(F.min(F.struct("received_at", "order_id", "order_status", "changed_at")).alias("f"))
-    return first.select(
-        "change_id",
-        F.col("f.order_id").alias("order_id"),
-        F.col("f.order_status").alias("order_status"),
-        F.col("f.changed_at").alias("changed_at"),
-        F.col("f.received_at").alias("received_at"),
-    )
+    return feeds.current_first_receipts(log.drop("batch_id"))
 
 
 def status_latest(spark: SparkSession, folder: str, sink: str, checkpoint: str, files_per_batch=None) -> DataFrame:
