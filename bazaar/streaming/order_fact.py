@@ -45,9 +45,21 @@ def _of(table: str, value: Column) -> Column:
     return F.when(F.col("_table") == table, value)
 
 
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's canonical JSON (all columns, microsecond timestamps, NULLs kept).
+
+    De-duplicating on the digest keeps 32 bytes per distinct row in the state store
+    instead of the whole row.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS), 256)
+
+
 def order_rollup_stream(tagged: DataFrame) -> DataFrame:
     """Per order id, the running rollups of everything received, exact repeats once."""
-    once = tagged.dropDuplicates()
+    once = tagged.withColumn("_row", row_digest(tagged)).dropDuplicates(["_row"])
     o = "shop_orders"
     order_row = F.struct(*[F.col(f"{o}__{c}").alias(c) for c in SOURCE_SCHEMAS[o].fieldNames()])
     i, p, r = "order_items", "order_payments", "order_reviews"
