@@ -266,21 +266,35 @@ def delivery_by_state_month(fact: DataFrame) -> DataFrame:
 
 
 def categorize(items: DataFrame, products: DataFrame, names: DataFrame) -> DataFrame:
-    """Lines with their category: English name, else the local name, else NULL."""
+    """Lines summed per (product, order) with their category: English name, else the
+    local name, else NULL.
+
+    Summing first collapses a product repeated within an order before the product
+    dimension is joined, so a bestseller brings fewer rows to that join.
+    """
+    per_product = items.groupBy("product_id", "order_id").agg(
+        F.sum(cents("price")).alias("_cents"), F.count(F.lit(1)).alias("_lines")
+    )
     p = products.select("product_id", "product_category_name").dropDuplicates(["product_id"])
     n = names.select("product_category_name", "product_category_name_english").dropDuplicates(
         ["product_category_name"]
     )
-    lines = items.join(p, "product_id", "left").join(n, "product_category_name", "left")
-    return lines.withColumn(
-        "category", F.coalesce(F.col("product_category_name_english"), F.col("product_category_name"))
+    lines = per_product.join(p, "product_id", "left").join(n, "product_category_name", "left")
+    return lines.select(
+        "order_id",
+        F.coalesce(F.col("product_category_name_english"), F.col("product_category_name")).alias("category"),
+        "_cents",
+        "_lines",
     )
 
 
 def category_performance(lines: DataFrame, fact: DataFrame) -> DataFrame:
-    """Revenue, orders, lines, late rate and review score per category."""
+    """Revenue, orders, lines, late rate and review score per category.
+
+    ``lines`` comes from :func:`categorize`.
+    """
     per_order = lines.groupBy("category", "order_id").agg(
-        F.sum(cents("price")).alias("_cents"), F.count(F.lit(1)).alias("_lines")
+        F.sum("_cents").alias("_cents"), F.sum("_lines").alias("_lines")
     )
     j = per_order.join(order_level(fact), "order_id", "left")
     g = j.groupBy("category").agg(
@@ -303,14 +317,17 @@ def category_performance(lines: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def category_growth(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Monthly item revenue per category with the previous calendar month and the growth."""
+    """Monthly item revenue per category with the previous calendar month and the growth.
+
+    ``lines`` comes from :func:`categorize`.
+    """
     months = (
         orders.filter(F.col("order_purchase_timestamp").isNotNull())
         .groupBy("order_id")
         .agg(F.min(month_start("order_purchase_timestamp")).alias("month_start"))
     )
     dated = lines.join(months, "order_id")
-    m = dated.groupBy("category", "month_start").agg(F.sum(cents("price")).alias("_rev"))
+    m = dated.groupBy("category", "month_start").agg(F.sum("_cents").alias("_rev"))
     spans = m.groupBy("category").agg(F.min("month_start").alias("_a"), F.max("month_start").alias("_b"))
     spine = spans.select("category", F.explode(F.sequence("_a", "_b", F.expr("interval 1 month"))).alias("month_start"))
     filled = _null_safe_left(spine, m)
