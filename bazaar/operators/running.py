@@ -3,45 +3,19 @@
 A window ``PARTITION BY key ORDER BY t`` sends every row of a key to one task, which
 fails when a single key holds a large share of the data.  Here the rows are first summed
 per (key, t), range-partitioned on (key, t) so a hot key is split across partitions by
-time, and each partition computes its running totals in key-sorted Arrow batches.  Only
-the keys that straddle a partition boundary (at most two per partition) need an offset
-from earlier partitions; those offsets form a table bounded by twice the partition count.
+time, and running totals are taken per (partition, key).  Only the keys that straddle a
+partition boundary (at most two per partition) need an offset from earlier partitions;
+those offsets form a table bounded by twice the partition count.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from bazaar.session import cut_lineage
 
 
-def _local_prior(key: str):
-    def run(batches):
-        last_key = None
-        carry = 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_before=pd.Series(dtype="int64"))
-                continue
-            vals = pdf["_v"].astype("int64")
-            inclusive = vals.groupby(pdf[key], sort=False).cumsum()
-            before = (inclusive - vals).to_numpy(copy=True)
-            keys = pdf[key].to_numpy()
-            if last_key is not None:
-                first_run = keys == last_key
-                before[first_run] += carry
-            tail_key = keys[-1]
-            tail_total = int(before[-1] + vals.iloc[-1])
-            last_key, carry = tail_key, tail_total
-            yield pdf.assign(_before=before.astype(np.int64))
-
-    return run
-
-
 def prior_total(df: DataFrame, key: str, order_col: str, value_col: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value_col`` (integral) over rows with the same ``key``
     and a strictly smaller ``order_col``; 0 without such rows or with a NULL key or order.
@@ -53,13 +27,11 @@ def prior_total(df: DataFrame, key: str, order_col: str, value_col: str, out: st
         .groupBy(key, order_col)
         .agg(F.sum(F.col(value_col).cast("long")).alias("_v"))
     )
-    ordered = (
-        per_point.repartitionByRange(parts, key, order_col)
-        .sortWithinPartitions(key, order_col)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    out_schema = StructType(ordered.schema.fields + [StructField("_before", LongType(), True)])
-    local = cut_lineage(ordered.mapInPandas(_local_prior(key), out_schema))
+    ordered = per_point.repartitionByRange(parts, key, order_col).withColumn("_pid", F.spark_partition_id())
+    # running total inside each range partition; a hot key is split across partitions,
+    # so each window group holds at most one partition's rows
+    inside = Window.partitionBy("_pid", key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = cut_lineage(ordered.withColumn("_before", F.coalesce(F.sum("_v").over(inside), F.lit(0).cast("long"))))
     bounds = local.groupBy("_pid").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     edges = (
         local.join(F.broadcast(bounds), "_pid")

@@ -65,3 +65,9 @@ def test_rfm_has_no_unpartitioned_window_over_customers(spark, sf0001):
     for line in p.splitlines():
         if "Window [" in line and "ntile" in line:
             pytest.fail("ntile over the whole table")
+
+
+def test_no_python_anywhere_in_heavier_jobs(spark, sf0001):
+    for job in (experiments.cuped_adjusted_test, reporting.cohort_retention):
+        p = plan_of(job(spark, sf0001))
+        assert "EvalPython" not in p and "PythonUDF" not in p and "MapInPandas" not in p
