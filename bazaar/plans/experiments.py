@@ -311,3 +311,114 @@ FROM r"""
 
 
 SAMPLE_SIZE_CHECK_SQL = _sample_size_sql()
+
+
+def _tail_sql(z: str) -> str:
+    """Two-sided standard normal tail, by the same series and continued fraction."""
+    g = f"(sqrt(2 / pi()) * exp(-({z}) * ({z}) / 2))"
+    series = f"list_reduce(range(60, 0, -1), lambda acc, k: 1 + acc * ({z}) * ({z}) / (2 * k + 1), 1.0::DOUBLE)"
+    fraction = f"list_reduce(range(60, 0, -1), lambda acc, k: abs({z}) + k / acc, abs({z})::DOUBLE)"
+    return (
+        f"(CASE WHEN ({z}) IS NULL THEN NULL WHEN abs({z}) < 3 THEN greatest(least(1 - {g} * abs({z}) * {series}, 1.0), 0.0) "
+        f"ELSE {g} / {fraction} END)"
+    )
+
+
+def _stat_sql() -> dict[str, str]:
+    from bazaar.functions.stats import normal_quantile
+
+    crit = repr(normal_quantile(0.975))
+    conv = "CAST(outcome_u < prob AS INTEGER)"
+    arms = f"""
+  COUNT(order_id) FILTER (WHERE variant = 'control') AS nc,
+  COALESCE(SUM({conv}) FILTER (WHERE variant = 'control'), 0) AS xc,
+  COUNT(order_id) FILTER (WHERE variant = 'treatment') AS nt,
+  COALESCE(SUM({conv}) FILTER (WHERE variant = 'treatment'), 0) AS xt,
+  AVG(pay) FILTER (WHERE variant = 'control') AS aov_c, AVG(pay) FILTER (WHERE variant = 'treatment') AS aov_t,
+  AVG(days) FILTER (WHERE variant = 'control') AS days_c, AVG(days) FILTER (WHERE variant = 'treatment') AS days_t"""
+    stats = f""",
+s AS (SELECT *, CASE WHEN nc > 0 THEN xc::DOUBLE / nc END AS pc, CASE WHEN nt > 0 THEN xt::DOUBLE / nt END AS pt,
+             CASE WHEN nc + nt > 0 THEN (xc + xt)::DOUBLE / (nc + nt) END AS pp FROM c),
+t AS (SELECT *, pt - pc AS lift, sqrt(pp * (1 - pp) * (1.0 / nc + 1.0 / nt)) AS root,
+             sqrt(pc * (1 - pc) / nc + pt * (1 - pt) / nt) AS se FROM s),
+u AS (SELECT *, CASE WHEN root = 0 THEN 0.0 ELSE lift / root END AS z,
+             (nc - (nc + nt) / 2.0) ^ 2 / ((nc + nt) / 2.0) + (nt - (nc + nt) / 2.0) ^ 2 / ((nc + nt) / 2.0) AS chi
+      FROM t),
+v AS (SELECT *, {_tail_sql('z')} AS p, {_tail_sql('sqrt(chi)')} AS srm_p FROM u)
+"""
+    head = WITH_FACT + ASSIGN_CTE + f", c AS (SELECT {arms} FROM asg)" + stats
+    decision = "CASE WHEN p < 0.05 AND lift > 0 AND NOT srm_p < 0.01 THEN 'SHIP' ELSE 'HOLD' END"
+    sql = {}
+    sql["proportion_test"] = head + f"""SELECT pc AS control_rate, pt AS treatment_rate, lift AS absolute_lift,
+       CASE WHEN pc = 0 THEN 0.0 ELSE lift / pc END AS relative_lift, se AS standard_error, z AS z_score,
+       p AS p_value, lift - {crit} * se AS ci_low, lift + {crit} * se AS ci_high, p < 0.05 AS significant FROM v"""
+    sql["srm_test"] = head + "SELECT chi AS chi_square, srm_p AS p_value, srm_p < 0.01 AS srm_detected FROM v"
+    sql["experiment_decision"] = head + f"""SELECT p < 0.05 AS significant, lift AS absolute_lift,
+       srm_p < 0.01 AS srm_detected, {decision} AS decision FROM v"""
+    sql["lift_measures"] = head + """SELECT pt - pc AS absolute_lift,
+       CASE WHEN pc = 0 OR pc IS NULL THEN NULL ELSE (pt - pc) / pc END AS relative_lift FROM v"""
+    sql["experiment_run"] = head + f"""SELECT '{ex.EXPERIMENT_NAME}' AS experiment_name, '{ex.DATA_NOTE}' AS data_note, 0.05 AS alpha,
+       struct_pack(control_rate := pc, treatment_rate := pt, absolute_lift := lift,
+                   relative_lift := CASE WHEN pc = 0 THEN 0.0 ELSE lift / pc END, standard_error := se, z_score := z,
+                   p_value := p, ci_low := lift - {crit} * se, ci_high := lift + {crit} * se,
+                   significant := p < 0.05) AS primary_metric,
+       struct_pack(chi_square := chi, p_value := srm_p, srm_detected := srm_p < 0.01) AS sample_ratio_mismatch,
+       struct_pack(control_average_order_value := aov_c, treatment_average_order_value := aov_t,
+                   absolute_aov_change := aov_t - aov_c, control_average_delivery_days := days_c,
+                   treatment_average_delivery_days := days_t) AS guardrails,
+       {decision} AS decision FROM v"""
+    by_state = (
+        WITH_FACT
+        + ASSIGN_CTE
+        + f", c AS (SELECT customer_state, {arms} FROM asg GROUP BY customer_state)"
+        + stats
+        + """, w AS (SELECT *, nc > 0 AND nt > 0 AS ok FROM v)"""
+    )
+    sql["experiment_by_state"] = by_state + f"""
+SELECT customer_state, CAST(nc AS BIGINT) AS control_users, CAST(xc AS BIGINT) AS control_conversions,
+       CAST(nt AS BIGINT) AS treatment_users, CAST(xt AS BIGINT) AS treatment_conversions,
+       CASE WHEN ok THEN lift END AS absolute_lift, CASE WHEN ok THEN z END AS z_score,
+       CASE WHEN ok THEN p END AS p_value, CASE WHEN ok THEN srm_p END AS srm_p_value,
+       CASE WHEN ok AND p < 0.05 AND lift > 0 AND NOT srm_p < 0.01 THEN 'SHIP' ELSE 'HOLD' END AS decision
+FROM w"""
+    sql["multiple_comparison_correction"] = by_state + """,
+r AS (SELECT customer_state, p,
+             row_number() OVER (ORDER BY p, customer_state NULLS FIRST) AS k, COUNT(*) OVER () AS m
+      FROM w WHERE ok AND p IS NOT NULL),
+a AS (SELECT *, least(min(p * m / k) OVER (ORDER BY k DESC ROWS UNBOUNDED PRECEDING), 1.0) AS adj FROM r)
+SELECT customer_state, p AS p_value, adj AS adjusted_p_value, adj <= 0.05 AS rejected FROM a"""
+    sql["sequential_test_daily"] = (
+        WITH_FACT
+        + ASSIGN_CTE
+        + f""", d AS (
+  SELECT CAST(order_purchase_timestamp AT TIME ZONE 'UTC' AS DATE) AS look_date, {arms}
+  FROM asg WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1),
+cum AS (SELECT look_date,
+               SUM(nc) OVER o AS nc, SUM(xc) OVER o AS xc, SUM(nt) OVER o AS nt, SUM(xt) OVER o AS xt,
+               SUM(nc + nt) OVER () AS total
+        FROM d WINDOW o AS (ORDER BY look_date ROWS UNBOUNDED PRECEDING)),
+s AS (SELECT *, xc::DOUBLE / nc AS pc, xt::DOUBLE / nt AS pt, (xc + xt)::DOUBLE / (nc + nt) AS pp,
+             (nc + nt)::DOUBLE / total AS info FROM cum),
+z AS (SELECT *, CASE WHEN nc = 0 OR nt = 0 THEN NULL
+                     WHEN sqrt(pp * (1 - pp) * (1.0 / nc + 1.0 / nt)) = 0 THEN 0.0
+                     ELSE (pt - pc) / sqrt(pp * (1 - pp) * (1.0 / nc + 1.0 / nt)) END AS z,
+             1.959964 / sqrt(info) AS boundary FROM s),
+x AS (SELECT *, COALESCE(abs(z) >= boundary, false) AS crossed FROM z)
+SELECT look_date, CAST(nc AS BIGINT) AS control_users, CAST(xc AS BIGINT) AS control_conversions,
+       CAST(nt AS BIGINT) AS treatment_users, CAST(xt AS BIGINT) AS treatment_conversions,
+       info AS information, z AS z_score, boundary, crossed,
+       COALESCE(look_date = min(look_date) FILTER (WHERE crossed) OVER (), false) AS first_crossing
+FROM x"""
+    )
+    return sql
+
+
+_STATS = _stat_sql()
+PROPORTION_TEST_SQL = _STATS["proportion_test"]
+SRM_TEST_SQL = _STATS["srm_test"]
+EXPERIMENT_DECISION_SQL = _STATS["experiment_decision"]
+LIFT_MEASURES_SQL = _STATS["lift_measures"]
+EXPERIMENT_RUN_SQL = _STATS["experiment_run"]
+EXPERIMENT_BY_STATE_SQL = _STATS["experiment_by_state"]
+MULTIPLE_COMPARISON_CORRECTION_SQL = _STATS["multiple_comparison_correction"]
+SEQUENTIAL_TEST_DAILY_SQL = _STATS["sequential_test_daily"]

@@ -168,6 +168,14 @@ SQL_CASES = [
     ("guardrail_check", jobs.guardrail_check, jobs.GUARDRAIL_CHECK_SQL),
     ("hash_sample_orders", jobs.hash_sample_orders, jobs.HASH_SAMPLE_ORDERS_SQL),
     ("sample_size_check", jobs.sample_size_check, jobs.SAMPLE_SIZE_CHECK_SQL),
+    ("proportion_test", jobs.proportion_test, jobs.PROPORTION_TEST_SQL),
+    ("srm_test", jobs.srm_test, jobs.SRM_TEST_SQL),
+    ("experiment_decision", jobs.experiment_decision, jobs.EXPERIMENT_DECISION_SQL),
+    ("lift_measures", jobs.lift_measures, jobs.LIFT_MEASURES_SQL),
+    ("experiment_run", jobs.experiment_run, jobs.EXPERIMENT_RUN_SQL),
+    ("experiment_by_state", jobs.experiment_by_state, jobs.EXPERIMENT_BY_STATE_SQL),
+    ("multiple_comparison_correction", jobs.multiple_comparison_correction, jobs.MULTIPLE_COMPARISON_CORRECTION_SQL),
+    ("sequential_test_daily", jobs.sequential_test_daily, jobs.SEQUENTIAL_TEST_DAILY_SQL),
 ]
 
 
