@@ -422,3 +422,37 @@ EXPERIMENT_RUN_SQL = _STATS["experiment_run"]
 EXPERIMENT_BY_STATE_SQL = _STATS["experiment_by_state"]
 MULTIPLE_COMPARISON_CORRECTION_SQL = _STATS["multiple_comparison_correction"]
 SEQUENTIAL_TEST_DAILY_SQL = _STATS["sequential_test_daily"]
+
+
+def _cuped_sql() -> str:
+    from bazaar.plans.sql_parts import cents_sql
+
+    return (
+        WITH_FACT
+        + ASSIGN_CTE
+        + f""", pts AS (
+  SELECT customer_unique_id AS cu, order_purchase_timestamp AS ts, SUM({cents_sql('payment_value')}) AS c
+  FROM asg WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL GROUP BY 1, 2),
+pre AS (SELECT cu, ts, COALESCE(SUM(c) OVER (PARTITION BY cu ORDER BY ts
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pc
+        FROM pts),
+xy AS (SELECT a.variant, COALESCE(pre.pc, 0) / 100.0 AS x, CAST(a.outcome_u < a.prob AS DOUBLE) AS y
+       FROM asg a LEFT JOIN pre ON a.customer_unique_id = pre.cu AND a.order_purchase_timestamp = pre.ts),
+st AS (SELECT CASE WHEN var_samp(x) IS NULL OR var_samp(x) = 0 THEN 0.0 ELSE covar_samp(y, x) / var_samp(x) END
+              AS theta, avg(x) AS mx FROM xy),
+adj AS (SELECT xy.variant, xy.y - st.theta * (xy.x - st.mx) AS ya, st.theta FROM xy, st),
+g AS (SELECT any_value(theta) AS theta,
+             avg(ya) FILTER (WHERE variant = 'control') AS mc, avg(ya) FILTER (WHERE variant = 'treatment') AS mt,
+             var_samp(ya) FILTER (WHERE variant = 'control') AS vc,
+             var_samp(ya) FILTER (WHERE variant = 'treatment') AS vt,
+             count(ya) FILTER (WHERE variant = 'control') AS nc, count(ya) FILTER (WHERE variant = 'treatment') AS nt
+      FROM adj),
+h AS (SELECT *, sqrt(vt / nt + vc / nc) AS se FROM g),
+k AS (SELECT *, CASE WHEN se = 0 OR se IS NULL THEN 0.0 ELSE (mt - mc) / se END AS z FROM h)
+SELECT theta, mc AS control_mean, mt AS treatment_mean, mt - mc AS adjusted_lift, se AS standard_error,
+       z AS z_score, {_tail_sql('z')} AS p_value
+FROM k"""
+    )
+
+
+CUPED_ADJUSTED_TEST_SQL = _cuped_sql()

@@ -176,6 +176,7 @@ SQL_CASES = [
     ("experiment_by_state", jobs.experiment_by_state, jobs.EXPERIMENT_BY_STATE_SQL),
     ("multiple_comparison_correction", jobs.multiple_comparison_correction, jobs.MULTIPLE_COMPARISON_CORRECTION_SQL),
     ("sequential_test_daily", jobs.sequential_test_daily, jobs.SEQUENTIAL_TEST_DAILY_SQL),
+    ("cuped_adjusted_test", jobs.cuped_adjusted_test, jobs.CUPED_ADJUSTED_TEST_SQL),
 ]
 
 
