@@ -23,6 +23,7 @@ ALPHA = 0.05
 
 
 def assignments(spark: SparkSession, root: str, keep=()) -> DataFrame:
+    """Experiment assignments of the fact, carrying the fact columns named in ``keep``."""
     return ex.experiment_assignments(silver_fact(spark, root), keep=keep)
 
 
