@@ -71,3 +71,17 @@ def test_no_python_anywhere_in_heavier_jobs(spark, sf0001):
     for job in (experiments.cuped_adjusted_test, reporting.cohort_retention):
         p = plan_of(job(spark, sf0001))
         assert "EvalPython" not in p and "PythonUDF" not in p and "MapInPandas" not in p
+
+
+def test_order_fact_shuffles_once_per_source(spark, sf0001):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        p = plan_of(mart_jobs.order_fact(spark, sf0001))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # five sources partitioned on their join key, plus the buyer join on the customer key
+    assert p.count("Exchange hashpartitioning") == 6
