@@ -82,9 +82,12 @@ def test_single_batch_matches_batch(spark, sf001):
     assert_same_rows(spark_rows(got), duck_rows(duck(sf001), jobs.STATUS_STREAM_COUNTS_SQL))
 
 
-def test_order_fact_stream_matches_batch_fact(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_order_fact_stream_matches_batch_fact(spark, request, scale):
     from bazaar.plans.inputs import DEFAULT_RUN_TIME, raw
 
+    sf001 = request.getfixturevalue(scale)
+
     src = tempfile.mkdtemp(prefix="stream-src-")
     hold = tempfile.mkdtemp(prefix="stream-hold-")
     groups = [split(sf001, t, 3, hold) for t in ("shop_orders", "order_items", "order_payments", "order_reviews")]
