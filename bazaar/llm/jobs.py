@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import packing, phrase_index, token_store
+from bazaar.llm import packing, phrase_index, quality_rules, token_store, url_rules
 from bazaar.llm.shipping import ship_package
 from bazaar.llm.tokens import tokenizer_file
 from bazaar.session import fresh_folder
@@ -42,3 +42,19 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = phrase_index.contamination(docs, table(spark, root, "benchmark").select("item_id", "text"))
     digest = F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    return quality_rules.judge(docs).select("doc_id", *quality_rules.BASE, "base_failed", "kept", "distance")
+
+
+#: Host, path and verdict of the crawl's URL rules.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the URL of every crawled page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.apply_rules(table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
