@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import packing, phrase_index, quality_rules, token_store, url_rules
+from bazaar.llm import chat_format, packing, personal_data, phrase_index, quality_rules, token_store, url_rules
 from bazaar.llm.shipping import ship_package
 from bazaar.llm.tokens import tokenizer_file
 from bazaar.session import fresh_folder
@@ -58,3 +58,28 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict for the URL of every crawled page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.apply_rules(table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the spans found by form, and all spans."""
+    found = personal_data.find_personal_data(table(spark, root, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(personal_data.spans_text(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal_data.KINDS), digest, personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Formats conversations, reads them back, and returns lengths and digests of what was read."""
+    ship_package(turns.sparkSession)
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    read = chat_format.read_conversations(chat_format.format_conversations(turns, tokenizer), tokenizer)
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join("loss", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(told, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
