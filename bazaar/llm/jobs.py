@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import chat_format, packing, personal_data, phrase_index, quality_rules, token_store, url_rules
+from bazaar.llm import chat_format, packing, personal_data, phrase_index, quality_rules, set_join, token_store, url_rules
 from bazaar.llm.shipping import ship_package
 from bazaar.llm.tokens import tokenizer_file
 from bazaar.session import fresh_folder
@@ -83,3 +83,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2(loss, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sets of 3-word n-grams that agree to nine tenths."""
+    return set_join.link_groups(table(spark, root, "documents").select("doc_id", "text"))
