@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import chat_format, packing, personal_data, phrase_index, quality_rules, set_join, token_store, url_rules
+from bazaar.llm import byte_classifier, chat_format, language_model, packing, personal_data, phrase_index, quality_rules, set_join, token_store, url_rules
 from bazaar.llm.shipping import ship_package
 from bazaar.llm.tokens import tokenizer_file
 from bazaar.session import fresh_folder
@@ -88,3 +88,24 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by sets of 3-word n-grams that agree to nine tenths."""
     return set_join.link_groups(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def _rest_of_id(divisor: int) -> Column:
+    """A stable remainder by which documents are held out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality classifier's score of every document; a third is held out of its training."""
+    docs, held_out = table(spark, root, "documents").select("doc_id", "text"), _rest_of_id(3) == 1
+    labels = table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    network = byte_classifier.train(docs.where(~held_out), labels.where(~held_out))
+    scored = byte_classifier.score_texts(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of every document; a seventh is held out of the model's training."""
+    held_out = (_rest_of_id(7) == 2).alias("held_out")
+    scored = language_model.score_documents(table(spark, root, "documents").select("doc_id", "text", held_out))
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaar.llm.columns import stored
 from bazaar.llm.token_store import binary_rows
 from bazaar.llm.tokens import encoder, with_end
-from bazaar.session import fresh_folder
+
+#: Rows up to which the table of first ranks is broadcast; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 200_000
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -106,18 +109,18 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     is null, under 1 or over ``capacity`` belongs to no sequence and gets nulls.  The pieces
     are written once to the shared folder, so that ranks are the same in every later task.
     """
-    spark, own = pieces.sparkSession, ("_task", "_rank", "_base", "sequence_id", "offset")
+    own = ("_task", "_rank", "_base", "sequence_id", "offset")
     pieces = pieces.drop(*own)
-    folder = fresh_folder(spark, "pieces")
-    ranked = T.StructType([*pieces.schema.fields, T.StructField("_task", T.IntegerType()), T.StructField("_rank", T.LongType())])
-    pieces.mapInArrow(functools.partial(_rank, length=length), ranked).write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    fits = stored.where(F.col(length).between(1, capacity))
-    counts = fits.groupBy(F.col(length).cast("long").alias("_length"), "_task").agg(F.count("*").alias("n"))
+    with_rank = T.StructType([*pieces.schema.fields, T.StructField("_task", T.IntegerType()), T.StructField("_rank", T.LongType())])
+    ranked = stored(pieces.mapInArrow(functools.partial(_rank, length=length), with_rank), "pieces")
+    fits = ranked.where(F.col(length).between(1, capacity))
+    counts = stored(fits.groupBy(F.col(length).cast("long").alias("_length"), "_task").agg(F.count("*").alias("n")), "piece-counts")
     histogram = {r["_length"]: r["n"] for r in counts.groupBy("_length").agg(F.sum("n").alias("n")).collect()}
     earlier = Window.partitionBy("_length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_length", F.col("_task").alias("_from"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_base"))
-    based = stored.join(bases, (F.col(length) == F.col("_length")) & (F.col("_task") == F.col("_from")), "left").drop("_length", "_from")
+    if counts.count() <= BROADCAST_ROWS:
+        bases = F.broadcast(bases)
+    based = ranked.join(bases, (F.col(length) == F.col("_length")) & (F.col("_task") == F.col("_from")), "left").drop("_length", "_from")
     place = functools.partial(_place, slots=_slots(shortest_pack_first(histogram, capacity)), length=length)
     placed = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return based.mapInArrow(place, placed)
