@@ -29,6 +29,18 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+#: Rows up to which a table of one or a few numbers a row is sent to all executors.
+SMALL_ROWS = 1_000_000
+
+
+def if_small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+    """``df`` marked for a broadcast if it has at most ``rows`` rows, else as it is.
+
+    Spark then joins a larger table by a shuffle, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so later steps don't recompute it."""
     folder = fresh_folder(df.sparkSession, name)

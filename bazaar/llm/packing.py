@@ -20,13 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.columns import stored
+from bazaar.llm.columns import if_small, stored
 from bazaar.llm.token_store import binary_rows
 from bazaar.llm.tokens import encoder, with_end
 
-#: Rows up to which the table of first ranks is broadcast; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 200_000
-
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -118,9 +115,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     histogram = {r["_length"]: r["n"] for r in counts.groupBy("_length").agg(F.sum("n").alias("n")).collect()}
     earlier = Window.partitionBy("_length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_length", F.col("_task").alias("_from"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_base"))
-    if counts.count() <= BROADCAST_ROWS:
-        bases = F.broadcast(bases)
-    based = ranked.join(bases, (F.col(length) == F.col("_length")) & (F.col("_task") == F.col("_from")), "left").drop("_length", "_from")
+    based = ranked.join(if_small(bases), (F.col(length) == F.col("_length")) & (F.col("_task") == F.col("_from")), "left").drop("_length", "_from")
     place = functools.partial(_place, slots=_slots(shortest_pack_first(histogram, capacity)), length=length)
     placed = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return based.mapInArrow(place, placed)

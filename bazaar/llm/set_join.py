@@ -1,14 +1,15 @@
 """Link documents whose sets of word n-grams are nearly equal, and group the linked ones.
 
 Only sets that share one of their rarest n-grams can be similar enough, so each set is
-listed under a short prefix of its rarest n-grams.  Two relations between sets then skip
-most comparisons:
+listed under a short prefix of its rarest n-grams.  Relations between sets then skip most
+comparisons:
 
 * Within a list, a set's size and the n-gram's position in it bound the overlap it can
   have with another.  Lists are split into blocks by size, and blocks and positions that
   can't reach the threshold are skipped.
-* Every set is first compared with one leader of each of its lists.  Sets that this links
-  into one group need no more comparison, and the difference of two sets from their common
+* How many n-grams two prefixes have in common bounds the overlap of the whole sets.
+* Every set is first compared with the leaders of its lists that it may be like.  Sets that
+  this links into one group need no more comparison, and the difference of two sets from their common
   leader bounds the difference between them.  Only what these answers leave open is compared.
 
 Equal sets are compared once.  The links are exact: no list, group or pair is cut short.
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.columns import stored
+from bazaar.llm.columns import if_small, stored
 from bazaar.llm.token_store import _mixed
 from bazaar.llm.words import WHITE_SPACE, WordCutter, plain_strings, slices
 
@@ -118,10 +119,12 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """``pairs`` of ids ``a`` and ``b`` with the size of their sets' symmetric difference."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(functools.partial(_sets, width=width), "id long, shingles binary"), "shingle-sets").dropDuplicates(["id"])
+    pairs = stored(pairs, "set-pairs")
+    wanted = if_small(stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "set-ids"))
+    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(functools.partial(_sets, width=width), "id long, shingles binary"), "shingle-sets")
     joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return stored(joined.select("a", "b", "set_a", "set_b").mapInArrow(_differences, "a long, b long, apart long"), "set-differences")
+    apart = joined.select("a", "b", "set_a", "set_b").mapInArrow(_differences, "a long, b long, apart long")
+    return stored(apart.groupBy("a", "b").agg(F.min("apart").alias("apart")), "set-differences")
 
 
 def _most_apart(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -129,6 +132,15 @@ def _most_apart(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.floor((100 - percent) * (size_a + size_b) / (100 + percent))
 
 
+def _may_link(common: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    """Whether sets whose prefixes have ``common`` n-grams in common can be similar enough.
+
+    Of the set whose prefix ends first, only the n-grams after its prefix can add to these.
+    """
+    after = F.ceil(F.greatest(size_a, size_b) * percent / 100) - 1
+    return size_a + size_b - 2 * F.least(common + after, size_a, size_b) <= _most_apart(size_a, size_b, percent)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable over links, for all linked ids.
 
@@ -160,15 +172,18 @@ def link_groups(docs: DataFrame, width: int = 3, percent: int = 90, key: str = "
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     describe = functools.partial(_describe, width=width, percent=percent, counts=shingle_counts(docs, width))
     entries = stored(docs.mapInArrow(describe, ENTRY), "shingle-prefixes")
-    groups = entries.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "prefix")).alias("r"))
-    listed = groups.select(F.col("r.doc_id").alias("id"), F.col("r.n_shingles").alias("size"), F.posexplode("r.prefix").alias("at", "shingle"))
-
-    leaders = listed.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id"), "id", "size")).alias("lead"))
-    shared = stored(listed.join(leaders.where("n > 1"), "shingle").select("shingle", "id", "size", "at", F.col("lead.id").alias("lead"), F.col("lead.size").alias("lead_size")), "shingle-lists")
-    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    with_lead = shared.where((F.col("id") != F.col("lead")) & near(F.col("size"), F.col("lead_size")))
-    told = _compare(with_lead.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), docs, width)
-    sizes = entries.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size")).dropDuplicates(["id"])
+    filled = entries.where("n_shingles > 0")
+    groups = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size")), "distinct-sets")
+    sizes = groups.select("id", "size")
+    copies = filled.select("digest", "doc_id").join(groups, "digest").where("doc_id <> id").select("doc_id").distinct()
+    first = filled.join(if_small(stored(copies, "set-copies")), "doc_id", "left_anti")
+    listed = first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("at", "shingle"))
+
+    leaders = listed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("lead")).where("n > 1").drop("n")
+    shared = stored(listed.join(leaders, "shingle"), "shingle-lists")
+    led = shared.where("id <> lead").groupBy("lead", "id", "size").agg(F.count("*").alias("common"))
+    led = led.join(sizes.toDF("lead", "lead_size"), "lead").where(_may_link(F.col("common"), F.col("size"), F.col("lead_size"), percent))
+    told = _compare(led.select(F.col("lead").alias("a"), F.col("id").alias("b")), docs, width)
 
     def linked(compared: DataFrame) -> DataFrame:
         sized = compared.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
@@ -177,7 +192,7 @@ def link_groups(docs: DataFrame, width: int = 3, percent: int = 90, key: str = "
     links = stored(linked(told), "set-links")
     open_pairs = _open_pairs(shared, told, components(links), percent)
     links = links.union(linked(_compare(open_pairs, docs, width)))
-    copies = entries.join(groups.select("digest", F.col("r.doc_id").alias("id")), "digest", "left")
+    copies = entries.join(groups.select("digest", "id"), "digest", "left")
     grouped = copies.join(components(links), "id", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 
@@ -201,4 +216,7 @@ def _open_pairs(shared: DataFrame, told: DataFrame, groups: DataFrame, percent:
     shared_at_most = F.least("at", "o_at") + F.least(F.col("size") - F.col("at"), F.col("o_size") - F.col("o_at"))
     decided = F.coalesce(F.abs(F.col("apart") - F.col("o_apart")) > most, F.lit(False))
     pairs = pairs.where((total - 2 * shared_at_most <= most) & ~decided)
-    return pairs.select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct()
+    sizes = F.when(F.col("id") < F.col("o_id"), F.struct("size", F.col("o_size").alias("other"))).otherwise(F.struct(F.col("o_size").alias("size"), F.col("size").alias("other")))
+    pairs = pairs.select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b"), sizes.alias("s"), "shingle").distinct()
+    counted = pairs.groupBy("a", "b", "s").agg(F.count("*").alias("common"))
+    return counted.where(_may_link(F.col("common"), F.col("s.size"), F.col("s.other"), percent)).select("a", "b")

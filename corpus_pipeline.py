@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import packing, personal_data, phrase_index, quality_rules, set_join
+from bazaar.llm.columns import if_small, stored
 from bazaar.llm.jobs import TOKENIZER, table
 from bazaar.llm.shipping import ship_package
 from bazaar.llm.tokens import tokenizer_file
@@ -36,14 +37,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Keeps the document with the smallest id of each group of near copies."""
     ship_package(spark)
     groups = set_join.link_groups(docs, NEAR_COPY_WIDTH, NEAR_COPY_PERCENT)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
+    return docs.join(if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that repeat ten or more consecutive words of a benchmark item."""
     items = table(spark, root, "benchmark").select("item_id", "text")
     found = phrase_index.contamination(docs.select("doc_id", "text"), items)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeating = stored(found.where("n_hit > 0").select("doc_id"), "dropped")
+    return docs.join(if_small(repeating), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
