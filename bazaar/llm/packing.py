@@ -53,7 +53,7 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[
     """Packing patterns as (how many sequences, lengths in each) for counts per length.
 
     Lengths are placed longest first, each into the shortest packs that have room, or
-    into new packs if none has.  Packs alike are kept as one pattern with a count.
+    into as few new packs as hold the rest if none has.  Packs alike are kept as one pattern with a count.
     """
     packs: dict[int, list[tuple[int, tuple[int, ...]]]] = defaultdict(list)
     rooms: list[int] = []
@@ -72,8 +72,10 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[tuple[
         while left:
             room = -rooms[0] if rooms else 0
             if room < length:
-                keep(left, capacity - length, (length,))
-                break
+                new = -(-left // (capacity // length))
+                keep(new, capacity - length, (length,))
+                left -= new
+                continue
             count, lengths = packs[room].pop()
             if not packs[room]:
                 heapq.heappop(rooms)
