@@ -148,10 +148,11 @@ def variant_summary(assignments: DataFrame, by: Sequence[str] = ()) -> DataFrame
     arms = summary.groupBy(*by).agg(F.collect_set("variant").alias("_arms")) if by else summary.agg(
         F.collect_set("variant").alias("_arms")
     )
-    joined = summary.join(arms, list(by)) if by else _attach(summary, arms)
+    # without any row there is still one row of arms, whose check then fails
+    joined = summary.join(arms, list(by)) if by else arms.join(summary, F.lit(True), "left")
     ok = F.array_contains("_arms", CONTROL) & F.array_contains("_arms", TREATMENT)
     users = F.when(ok, F.col("users")).otherwise(
-        F.raise_error(F.lit("experiment must contain control and treatment rows")).cast("long")
+        F.raise_error(F.lit("an experiment needs units in both of its arms")).cast("long")
     )
     return joined.select(
         *by,
@@ -164,9 +165,10 @@ def variant_summary(assignments: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    key = "_one"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+def _with_both_arms(value: Column) -> Column:
+    """``value``, or an error where an arm has no units."""
+    missing = F.raise_error(F.lit("an experiment needs units in both of its arms"))
+    return F.when((F.col("nc") > 0) & (F.col("nt") > 0), value).otherwise(missing)
 
 
 def _valid_counts(xc: Column, nc: Column, xt: Column, nt: Column) -> Column:
@@ -265,10 +267,10 @@ def srm_test(counts: DataFrame, expected_share: float = 0.5, alpha: float = 0.01
 
 
 def guardrails(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Guardrail means per arm and the change in order value."""
+    """Guardrail means per arm and the change in order value; both arms required."""
     return counts.select(
         *by,
-        F.col("aov_c").alias("control_average_order_value"),
+        _with_both_arms(F.col("aov_c")).alias("control_average_order_value"),
         F.col("aov_t").alias("treatment_average_order_value"),
         (F.col("aov_t") - F.col("aov_c")).alias("absolute_aov_change"),
         F.col("days_c").alias("control_average_delivery_days"),
@@ -433,7 +435,7 @@ def guardrail_check(assignments: DataFrame, tolerance: float = 0.01) -> DataFram
 def sample_size_check(
     counts: DataFrame, mde: float = 0.015, alpha: float = 0.05, power: float = 0.8
 ) -> DataFrame:
-    """Units needed per arm to detect ``mde`` over the control rate, against units seen."""
+    """Units needed per arm to detect ``mde`` over the control rate, against units seen in both."""
     za, zb = normal_quantile(1.0 - alpha / 2.0), normal_quantile(power)
     p1 = F.try_divide(F.col("xc").cast("double"), F.col("nc"))
     p2 = p1 + mde
@@ -443,7 +445,7 @@ def sample_size_check(
     ) / (mde * mde)
     required = F.ceil(need).cast("long")
     return counts.select(
-        p1.alias("baseline_rate"),
+        _with_both_arms(p1).alias("baseline_rate"),
         required.alias("required_per_arm"),
         F.col("nc").cast("long").alias("control_users"),
         F.col("nt").cast("long").alias("treatment_users"),

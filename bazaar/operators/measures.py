@@ -391,8 +391,15 @@ def slice_fact(
 
     Filters on other tables are semi joins: ``seller_orders`` holds (order_id,
     seller_state) pairs, ``segment_of`` (customer_unique_id, segment), ``variant_of``
-    (order_id, variant).
+    (order_id, variant).  A filter without its table is an error.
     """
+    for name, wanted, lookup in (
+        ("seller_orders", seller_states, seller_orders),
+        ("segment_of", segments, segment_of),
+        ("variant_of", variants, variant_of),
+    ):
+        if wanted is not None and lookup is None:
+            raise ValueError(f"this filter needs the table {name}")
     rows = fact
     if start is not None or end is not None:
         d = utc_date("order_purchase_timestamp")
@@ -406,13 +413,13 @@ def slice_fact(
         rows = rows.filter(F.col("customer_state").isin(list(customer_states)))
     if statuses is not None:
         rows = rows.filter(F.col("order_status").isin(list(statuses)))
-    if seller_states is not None and seller_orders is not None:
+    if seller_states is not None:
         keys = seller_orders.filter(F.col("seller_state").isin(list(seller_states))).select("order_id")
         rows = rows.join(keys, "order_id", "left_semi")
-    if segments is not None and segment_of is not None:
+    if segments is not None:
         keys = segment_of.filter(F.col("segment").isin(list(segments))).select("customer_unique_id")
         rows = rows.join(keys, "customer_unique_id", "left_semi")
-    if variants is not None and variant_of is not None:
+    if variants is not None:
         keys = variant_of.filter(F.col("variant").isin(list(variants))).select("order_id")
         rows = rows.join(keys, "order_id", "left_semi")
     return rows

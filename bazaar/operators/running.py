@@ -45,10 +45,10 @@ def prior_total(df: DataFrame, key: str, order_col: str, value_col: str, out: st
     totals = local.join(F.broadcast(offsets), ["_pid", key], "left").select(
         key, order_col, (F.col("_before") + F.coalesce("_off", F.lit(0))).alias(out)
     )
-    # rows without a key never match; a random salt keeps them off a single NULL partition
+    # rows without a key never match; a salt from the row keeps them off a single NULL partition
     salted = df.withColumn(
         "_probe",
-        F.coalesce(F.col(key), F.concat(F.lit("\u0000"), (F.rand() * 1e12).cast("long").cast("string"))),
+        F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.xxhash64(*df.columns).cast("string"))),
     )
     found = totals.withColumnRenamed(key, "_probe").withColumnRenamed(order_col, "_at")
     joined = salted.join(

@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="bazaar-"))
         root = sc.getCheckpointDir()
     elif sc.getCheckpointDir() is None:

@@ -24,13 +24,13 @@ from bazaar.sources.schemas import SOURCE_SCHEMAS
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files of one raw table in ``folder``.
 
-    Files named ``{table}.parquet`` or ``{table}-*.parquet`` (also nested in a
-    ``{table}`` folder) are picked up as they appear.
+    Files named ``{table}.parquet`` or ``{table}-*.parquet``, and the part files in folders
+    of these names, are picked up as they appear.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}{{.parquet,-*.parquet}}")
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -42,10 +42,8 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_to_changelog(
-    stream: DataFrame, sink: str, checkpoint: str, mode: str = "update", timeout_s: int = 3600
-) -> None:
-    """Process everything available now into the changelog at ``sink``, then stop."""
+def run_to_changelog(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update") -> None:
+    """Process everything available now into the changelog at ``sink``, however long it takes."""
     q = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(changelog_writer(sink))
@@ -53,9 +51,7 @@ def run_to_changelog(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()
 
 
 def read_changelog(spark: SparkSession, sink: str, schema) -> DataFrame:
@@ -86,14 +82,11 @@ def first_receipts_stream(feed: DataFrame) -> DataFrame:
     batch that delivered its current earliest receipt is the batch being processed, so
     redeliveries and repeats add nothing.
     """
-    order = F.struct("received_at", "changed_at", "order_id", "order_status")
+    # the batch time comes last, so that of equal receipts the one that came first is kept
+    order = F.struct("received_at", "changed_at", "order_id", "order_status", "_batch_time")
     seen = feed.withColumn("_batch_time", F.current_timestamp())
-    agg = seen.groupBy("change_id").agg(
-        F.min(order).alias("_first"),
-        F.min_by("_batch_time", order).alias("_first_from"),
-        F.max("_batch_time").alias("_now"),
-    )
-    return agg.filter(F.col("_first_from") == F.col("_now")).select(
+    agg = seen.groupBy("change_id").agg(F.min(order).alias("_first"), F.max("_batch_time").alias("_now"))
+    return agg.filter(F.col("_first._batch_time") == F.col("_now")).select(
         "change_id",
         F.col("_first.order_id").alias("order_id"),
         F.col("_first.order_status").alias("order_status"),

@@ -125,7 +125,6 @@ def maintain_order_fact(
     customers: DataFrame,
     run_time: datetime,
     files_per_batch: int | None = None,
-    timeout_s: int = 3600,
 ) -> None:
     """Process every available file of the four sources into the fact changelog."""
     q = (
@@ -136,9 +135,7 @@ def maintain_order_fact(
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()
 
 
 def current_fact(spark: SparkSession, warehouse: str) -> DataFrame:
