@@ -8,6 +8,8 @@ comparisons:
   have with another.  Lists are split into blocks by size, and blocks and positions that
   can't reach the threshold are skipped.
 * How many n-grams two prefixes have in common bounds the overlap of the whole sets.
+* Each set has a few parity bits.  An n-gram that only one of two sets has flips one bit, so
+  the number of bits that differ is never more than the difference of the sets.
 * Every set is first compared with the leaders of its lists that it may be like.  Sets that
   this links into one group need no more comparison, and the difference of two sets from their common
   leader bounds the difference between them.  Only what these answers leave open is compared.
@@ -38,7 +40,8 @@ from bazaar.llm.words import WHITE_SPACE, WordCutter, plain_strings, slices
 #: Counters of the frequency table by which n-grams are ordered, and the parts it is summed in.
 COUNTERS, PARTS = 1 << 18, 64
 
-ENTRY = "doc_id long, n_shingles long, digest binary, prefix array<long>"
+ENTRY = "doc_id long, n_shingles long, digest binary, parity_0 long, parity_1 long, prefix array<long>"
+PARITIES = ("parity_0", "parity_1")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -88,17 +91,26 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([found[p] for p in range(PARTS)]) if found else np.zeros(COUNTERS, np.int64)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """128 bits: whether the n-grams of each value of their first seven bits are odd in number."""
+    counts = np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=128)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Size, digest and rarest n-grams of each document's set."""
+    """Size, digest, parity bits and rarest n-grams of each document's set."""
     for batch in batches:
-        sizes, digests, prefixes = [], [], []
+        sizes, digests, parities, prefixes = [], [], [], []
         for shingles in _shingle_sets(_texts(batch), width):
             n = len(shingles)
             rare_first = np.argsort(counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
             sizes.append(n)
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
+            parities.append(_parities(shingles))
             prefixes.append(shingles[rare_first[: n - -(-n * percent // 100) + 1 if n else 0]].view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "prefix"])
+        bits = np.array(parities, np.int64).reshape(-1, 2)
+        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bits[:, 0]), pa.array(bits[:, 1]), pa.array(prefixes, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", *PARITIES, "prefix"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -173,7 +185,7 @@ def link_groups(docs: DataFrame, width: int = 3, percent: int = 90, key: str = "
     describe = functools.partial(_describe, width=width, percent=percent, counts=shingle_counts(docs, width))
     entries = stored(docs.mapInArrow(describe, ENTRY), "shingle-prefixes")
     filled = entries.where("n_shingles > 0")
-    groups = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size")), "distinct-sets")
+    groups = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), *(F.first(p).alias(p) for p in PARITIES)), "distinct-sets")
     sizes = groups.select("id", "size")
     copies = filled.select("digest", "doc_id").join(groups, "digest").where("doc_id <> id").select("doc_id").distinct()
     first = filled.join(if_small(stored(copies, "set-copies")), "doc_id", "left_anti")
@@ -190,32 +202,33 @@ def link_groups(docs: DataFrame, width: int = 3, percent: int = 90, key: str = "
         return sized.where(F.col("apart") <= _most_apart(F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
     links = stored(linked(told), "set-links")
-    open_pairs = _open_pairs(shared, told, components(links), percent)
+    open_pairs = _open_pairs(shared, told, components(links), groups.select("id", *PARITIES), percent)
     links = links.union(linked(_compare(open_pairs, docs, width)))
     copies = entries.join(groups.select("digest", "id"), "digest", "left")
     grouped = copies.join(components(links), "id", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
 
 
-def _open_pairs(shared: DataFrame, told: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, told: DataFrame, groups: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     """Pairs of one list that may be similar and that the leaders' answers don't decide.
 
     Of two sets in different groups at least one is outside the list's largest group, so
     that group's own pairs are never formed.
     """
     known = shared.join(told.select(F.col("a").alias("lead"), F.col("b").alias("id"), "apart"), ["lead", "id"], "left")
-    known = known.withColumn("apart", F.when(F.col("id") == F.col("lead"), 0).otherwise(F.col("apart"))).join(groups, "id", "left")
+    known = known.withColumn("apart", F.when(F.col("id") == F.col("lead"), 0).otherwise(F.col("apart"))).join(groups, "id", "left").join(parities, "id")
     block = F.floor(F.log("size") / F.log(F.lit(100 / percent))).cast("int")
-    known = known.select("shingle", "id", "size", "at", "apart", F.coalesce("component", "id").alias("grp"), block.alias("block"))
+    known = known.select("shingle", "id", "size", "at", "apart", *PARITIES, F.coalesce("component", "id").alias("grp"), block.alias("block"))
     known = stored(known, "shingle-lists")
     largest = known.groupBy("shingle", "grp").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.count("*").alias("grps"), F.max(F.struct("n", "grp"))["grp"].alias("main"))
     mixed = known.join(largest.where("grps > 1"), "shingle")
-    outside = mixed.where("grp <> main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("id", "size", "at", "apart", "grp")), F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"))
+    outside = mixed.where("grp <> main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("id", "size", "at", "apart", *PARITIES, "grp")), F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"))
     pairs = mixed.join(outside, ["shingle", "block"]).where("grp <> o_grp")
     total, most = F.col("size") + F.col("o_size"), _most_apart(F.col("size"), F.col("o_size"), percent)
     shared_at_most = F.least("at", "o_at") + F.least(F.col("size") - F.col("at"), F.col("o_size") - F.col("o_at"))
     decided = F.coalesce(F.abs(F.col("apart") - F.col("o_apart")) > most, F.lit(False))
-    pairs = pairs.where((total - 2 * shared_at_most <= most) & ~decided)
+    differing = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"o_{p}"))) for p in PARITIES), F.lit(0))
+    pairs = pairs.where((total - 2 * shared_at_most <= most) & ~decided & (differing <= most))
     sizes = F.when(F.col("id") < F.col("o_id"), F.struct("size", F.col("o_size").alias("other"))).otherwise(F.struct(F.col("o_size").alias("size"), F.col("size").alias("other")))
     pairs = pairs.select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b"), sizes.alias("s"), "shingle").distinct()
     counted = pairs.groupBy("a", "b", "s").agg(F.count("*").alias("common"))
