@@ -125,10 +125,15 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: in
     """A network trained on at most ``rows`` labelled documents of at most ``chars`` characters.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``label`` 0 or 1.  The
-    sample is drawn by a hash of the id and is the same on every run.
+    sample is drawn by a hash of the id and is the same on every run.  Ids are drawn first, so
+    only the texts of the sample are moved.  Of rows that share an id, the smallest text and
+    label count.
     """
-    labelled = docs.where(F.length("text") <= chars).join(labels.where("label IS NOT NULL"), "doc_id")
-    sample = labelled.select(F.xxhash64("doc_id").alias("h"), "text", "label").orderBy("h", "text", "label").limit(rows).toPandas()
+    short = docs.where(F.length("text") <= chars)
+    truths = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
+    drawn = short.select("doc_id").join(truths, "doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    texts = short.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = texts.toPandas().sort_values("doc_id")
     truth = sample["label"].to_numpy(np.float32)
     network = ByteNetwork(float(truth.mean()) if len(truth) else 0.5)
     if len(set(truth)) < 2:
