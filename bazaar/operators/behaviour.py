@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import month_start, utc_date
@@ -166,3 +166,54 @@ def seller_cohorts(items: DataFrame, orders: DataFrame) -> DataFrame:
         (F.col("active_sellers") - F.col("new_sellers")).cast("long").alias("returning_sellers"),
         rounded_ratio("_new_rev", "_all", 4).alias("new_seller_revenue_share"),
     )
+
+
+def seller_review_trend(items: DataFrame, reviews: DataFrame, least_orders: int = 30) -> DataFrame:
+    """Per seller and month of review: scored orders, their mean score and share of poor ones.
+
+    An order's score is the mean of its reviews of that month; below 3 it is poor.
+    ``enough_reviews`` marks sellers with at least ``least_orders`` scored orders in all.
+    """
+    scored = reviews.filter(F.col("review_score").isNotNull() & F.col("review_creation_date").isNotNull())
+    scores = scored.groupBy("order_id", month_start("review_creation_date").alias("month_start")).agg(
+        F.avg("review_score").alias("_score")
+    )
+    sold = items.filter(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    trend = sold.join(scores, "order_id").groupBy("seller_id", "month_start").agg(
+        F.count(F.lit(1)).alias("scored_orders"),
+        F.avg("_score").alias("average_review_score"),
+        F.avg((F.col("_score") < 3).cast("double")).alias("poor_review_rate"),
+    )
+    in_all = F.sum("scored_orders").over(Window.partitionBy("seller_id"))
+    return trend.withColumn("enough_reviews", in_all >= least_orders)
+
+
+def customer_value_curve(fact: DataFrame) -> DataFrame:
+    """Per month of first delivered purchase and month since: what a person has paid so far, on average.
+
+    Persons are reduced to one row per month and cohorts to one row, so windows and maps
+    hold no more than the months of the data.
+    """
+    d = filter_status(fact, ("delivered",), ("customer_unique_id", "order_purchase_timestamp"))
+    spent = d.groupBy("customer_unique_id", month_start("order_purchase_timestamp").alias("_month")).agg(
+        F.sum(cents("payment_value")).alias("_paid")
+    )
+    number = lambda month: 12 * F.year(month) + F.month(month)
+    first = F.min("_month").over(Window.partitionBy("customer_unique_id"))
+    since = (number(F.col("_month")) - number(F.col("cohort_month"))).alias("_since")
+    months = spent.withColumn("cohort_month", first).groupBy("cohort_month", since).agg(
+        F.sum("_paid").alias("_paid"), F.count(F.lit(1)).alias("_persons")
+    )
+    cohorts = months.groupBy("cohort_month").agg(
+        F.sum(F.when(F.col("_since") == 0, F.col("_persons"))).alias("customers"),
+        F.map_from_entries(F.collect_list(F.struct("_since", "_paid"))).alias("_by_month"),
+        F.max(number(F.col("cohort_month")) + F.col("_since")).alias("_last"),
+    )
+    latest = F.max("_last").over(Window.partitionBy(F.lit(1)))
+    span = F.sequence(F.lit(0), latest - number(F.col("cohort_month")))
+    curve = cohorts.withColumn("_span", span).withColumn("months_since_first", F.explode("_span"))
+    paid = F.coalesce(F.try_element_at("_by_month", F.col("months_since_first")), F.lit(0))
+    so_far = F.sum(paid).over(Window.partitionBy("cohort_month").orderBy("months_since_first"))
+    return curve.select(
+        "cohort_month", "months_since_first", "customers", (cents_to_double(so_far) / F.col("customers")).alias("average_cumulative_value")
+    )

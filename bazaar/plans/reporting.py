@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.money import cents, cents_to_double
 from bazaar.operators import behaviour, marts, measures
-from bazaar.operators.experiments import experiment_assignments
+from bazaar.operators.experiments import assign_variants
 from bazaar.plans.inputs import fact_from, silver_fact, silver_tables
 from bazaar.plans.sql_parts import naive_utc
 
@@ -119,20 +119,36 @@ def seller_cohort_growth(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.seller_cohorts(t["order_items"], t["shop_orders"])
 
 
+def seller_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly review scores and share of poor reviews per seller."""
+    t = silver_tables(spark, root, ("order_items", "order_reviews"))
+    return behaviour.seller_review_trend(t["order_items"], t["order_reviews"])
+
+
+def customer_value_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What persons have paid on average by months since their first purchase, per cohort."""
+    return behaviour.customer_value_curve(silver_fact(spark, root))
+
+
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Money totals of sources, fact and seller mart side by side, in one row."""
     t = silver_tables(spark, root, FACT_SOURCES + ("sellers",))
     fact = fact_from(t)
-    order_ids = t["shop_orders"].select("order_id").distinct()
-    pay, items = t["order_payments"], t["order_items"]
+    known = t["shop_orders"].select("order_id").distinct().withColumn("_known", F.lit(True))
+
+    def totals(lines: DataFrame, amount: str, name: str) -> DataFrame:
+        matched = F.when(F.col("_known"), cents(amount))
+        return lines.join(known, "order_id", "left").agg(
+            F.sum(cents(amount)).alias(f"{name}_total"), F.sum(matched).alias(f"matched_{name}_total")
+        )
+
     parts = [
-        pay.agg(F.sum(cents("payment_value")).alias("payments_total")),
-        pay.join(order_ids, "order_id", "left_semi").agg(F.sum(cents("payment_value")).alias("matched_payments_total")),
-        fact.agg(F.sum(cents("payment_value")).alias("fact_payment_total")),
-        items.agg(F.sum(cents("price")).alias("items_total")),
-        items.join(order_ids, "order_id", "left_semi").agg(F.sum(cents("price")).alias("matched_items_total")),
-        fact.agg(F.sum(cents("item_revenue")).alias("fact_item_total")),
-        marts.seller_performance_unrounded(items, t["sellers"]).agg(F.sum("item_cents").alias("seller_mart_total")),
+        totals(t["order_payments"], "payment_value", "payments"),
+        totals(t["order_items"], "price", "items"),
+        fact.agg(
+            F.sum(cents("payment_value")).alias("fact_payment_total"), F.sum(cents("item_revenue")).alias("fact_item_total")
+        ),
+        marts.seller_performance_unrounded(t["order_items"], t["sellers"]).agg(F.sum("item_cents").alias("seller_mart_total")),
     ]
     row = parts[0].withColumn("_one", F.lit(1))
     for p in parts[1:]:
@@ -168,7 +184,7 @@ def slice_fact(
         t["order_items"].select("order_id", "seller_id").join(t["sellers"].select("seller_id", "seller_state"), "seller_id")
     )
     segment_of = marts.customer_rfm(fact, recent_is_best=True) if segments is not None else None
-    variant_of = experiment_assignments(fact) if variants is not None else None
+    variant_of = assign_variants(t["shop_orders"].select("order_id").distinct()) if variants is not None else None
     sliced = measures.slice_fact(
         fact,
         start,
@@ -381,10 +397,33 @@ SELECT ms AS month_start, CAST(COUNT(*) AS BIGINT) AS active_sellers,
        CAST(COUNT(*) FILTER (WHERE NOT is_new) AS BIGINT) AS returning_sellers,
        {rounded_ratio_sql('COALESCE(SUM(rev) FILTER (WHERE is_new), 0)', 'SUM(rev)', 4)} AS new_seller_revenue_share
 FROM t GROUP BY ms"""
+    sql["seller_review_trend"] = WITH_FACT + f""",
+v AS (SELECT order_id, CAST(date_trunc('month', {utc_date_sql(created)}) AS DATE) AS ms, AVG(review_score) AS score
+      FROM s_reviews WHERE review_score IS NOT NULL AND review_creation_date IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT DISTINCT seller_id, order_id FROM s_items WHERE seller_id IS NOT NULL),
+g AS (SELECT p.seller_id, v.ms, COUNT(*) AS n, AVG(v.score) AS score, AVG(CASE WHEN v.score < 3 THEN 1.0 ELSE 0.0 END) AS poor
+      FROM p JOIN v ON p.order_id = v.order_id GROUP BY 1, 2)
+SELECT seller_id, ms AS month_start, CAST(n AS BIGINT) AS scored_orders, score AS average_review_score,
+       poor AS poor_review_rate, SUM(n) OVER (PARTITION BY seller_id) >= 30 AS enough_reviews
+FROM g"""
+    sql["customer_value_curve"] = WITH_FACT + f""",
+d AS (SELECT customer_unique_id AS person, {month} AS ms, {cents_sql('payment_value')} AS paid FROM fact
+      WHERE order_status = 'delivered' AND customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+f AS (SELECT person, min(ms) AS cohort FROM d GROUP BY person),
+k AS (SELECT cohort, COUNT(*) AS n FROM f GROUP BY cohort),
+s AS (SELECT cohort, date_diff('month', cohort, ms) AS since, SUM(paid) AS paid
+      FROM d JOIN f ON d.person = f.person GROUP BY 1, 2),
+grid AS (SELECT cohort, n, unnest(range(0, date_diff('month', cohort, (SELECT max(ms) FROM d)) + 1)) AS since FROM k)
+SELECT grid.cohort AS cohort_month, CAST(grid.since AS INTEGER) AS months_since_first,
+       CAST(n AS BIGINT) AS customers, SUM(s.paid) / 100.0 / n AS average_cumulative_value
+FROM grid JOIN s ON s.cohort = grid.cohort AND s.since <= grid.since
+GROUP BY grid.cohort, grid.since, n"""
     return sql
 
 
 _STATEMENTS = _sql()
+SELLER_REVIEW_TREND_SQL = _STATEMENTS["seller_review_trend"]
+CUSTOMER_VALUE_CURVE_SQL = _STATEMENTS["customer_value_curve"]
 DELIVERY_PROMISE_ACCURACY_SQL = _STATEMENTS["delivery_promise_accuracy"]
 SELLER_COHORT_GROWTH_SQL = _STATEMENTS["seller_cohort_growth"]
 COHORT_RETENTION_SQL = _STATEMENTS["cohort_retention"]

@@ -24,6 +24,8 @@ CASES = [
     ("review_response_times", r.review_response_times, r.REVIEW_RESPONSE_TIMES_SQL),
     ("delivery_promise_accuracy", r.delivery_promise_accuracy, r.DELIVERY_PROMISE_ACCURACY_SQL),
     ("seller_cohort_growth", r.seller_cohort_growth, r.SELLER_COHORT_GROWTH_SQL),
+    ("seller_review_trend", r.seller_review_trend, r.SELLER_REVIEW_TREND_SQL),
+    ("customer_value_curve", r.customer_value_curve, r.CUSTOMER_VALUE_CURVE_SQL),
 ]
 
 
