@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, TimestampType
 
 AUDIT_COLUMNS: tuple[str, ...] = ("_ingested_at", "_transformed_at", "run_id", "run_time")
 
 
+def row_digest(df: DataFrame, cols: Sequence[str]) -> Column:
+    """SHA-256 of the values of ``cols``, equal just where all of them are (NULL equals NULL).
+
+    Every value is written with its length, so that no two rows have the same encoding.
+    """
+
+    def encoded(name: str) -> Column:
+        value, kind = F.col(f"`{name}`"), df.schema[name].dataType
+        if isinstance(kind, TimestampType):
+            value = F.unix_micros(value)
+        elif isinstance(kind, (DoubleType, FloatType)):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*map(encoded, cols)), 256))
+
+
 def drop_exact_duplicates(
-    df: DataFrame, ignore: Iterable[str] = AUDIT_COLUMNS, cluster_by: Sequence[str] = ()
+    df: DataFrame,
+    ignore: Iterable[str] = AUDIT_COLUMNS,
+    cluster_by: Sequence[str] = (),
+    leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """Keep one copy of each distinct row, comparing every column except audit stamps.
 
@@ -19,7 +41,13 @@ def drop_exact_duplicates(
     With ``cluster_by`` the rows are first hash-partitioned on those columns: equal rows
     then meet in one partition, so the de-duplication needs no shuffle of its own and the
     result stays partitioned for a later grouping or join on the same columns.
+
+    Columns in ``leave_out``, such as long texts that the caller doesn't read, are compared
+    by a digest taken at the scan; they are neither shuffled nor returned.
     """
+    if leave_out:
+        slim = df.select(*[c for c in df.columns if c not in leave_out], row_digest(df, leave_out).alias("_left_out"))
+        return drop_exact_duplicates(slim, ignore, cluster_by).drop("_left_out")
     skip = set(ignore)
     compare = [c for c in df.columns if c not in skip]
     if cluster_by:
@@ -29,11 +57,6 @@ def drop_exact_duplicates(
     return df.dropDuplicates(compare)
 
 
-def silver(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every table without exact repeated rows."""
-    return {name: drop_exact_duplicates(df) for name, df in tables.items()}
-
-
 def require_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Project ``cols``; the error names every missing column, sorted."""
     missing = sorted(set(cols) - set(df.columns))

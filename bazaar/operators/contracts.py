@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.operators.cleaning import row_digest
+
 ALLOWED_STATUSES: tuple[str, ...] = (
     "approved",
     "canceled",
@@ -80,7 +82,10 @@ def _rule(table: str, rule: str, violations: Column) -> Column:
 
 
 def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
-    """One row per rule: ``(table_name, rule, violations, passed)`` on the rows as stored."""
+    """One row per rule: ``(table_name, rule, violations, passed)`` on the rows as stored.
+
+    Without all of its columns a key can't be tested for repeats; ``required_columns`` fails then.
+    """
     present = set(df.columns)
     missing = [c for c in contract.columns if c not in present]
     key = [c for c in contract.key if c in present]
@@ -94,7 +99,7 @@ def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
             bad = F.col(col).isNull() | ~F.col(col).isin(list(values))
             aggs.append(F.count(F.when(bad, F.lit(1))).alias(f"_allowed_{col}"))
     main = df.agg(*aggs)
-    if key:
+    if len(key) == len(contract.key):
         dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.count(F.when(F.col("_n") > 1, F.lit(1))).alias("_dups")
         )
@@ -143,9 +148,13 @@ def quarantine(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]
 
 
 def duplicate_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Key values on more than one stored row, with how often and how many distinct rows."""
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    g = df.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct(whole).alias("distinct_rows"))
+    """Key values on more than one stored row, with how often and how many distinct rows.
+
+    Rows are told apart by a digest taken at the scan, so only keys and digests are shuffled.
+    """
+    slim = df.select(*key, row_digest(df, df.columns).alias("_row"))
+    rows = slim.groupBy(*key, "_row").agg(F.count(F.lit(1)).alias("_n"))
+    g = rows.groupBy(*key).agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
     return g.filter(F.col("occurrences") > 1).select(
         F.lit(table).alias("table_name"),
         key_text(key).alias("key_value"),

@@ -21,7 +21,7 @@ SEED = 20260910
 TREATMENT_SHARE = 0.5
 LIFT = 0.025
 CONTROL, TREATMENT = "control", "treatment"
-DATA_NOTE = "Simulated randomized conversion outcome built on real order covariates."
+DATA_NOTE = "Orders and their amounts are as recorded; arms and conversions are drawn by hash, not observed."
 EXPERIMENT_NAME = "checkout_reassurance_banner"
 
 # Cleaning of the covariates: (default for missing, low clip, high clip).
@@ -349,14 +349,17 @@ def user_level_assignment(fact: DataFrame, seed: int = SEED, treatment_share: fl
     )
 
 
-def exposure_audit(assignments: DataFrame, key: str = "order_id") -> DataFrame:
-    """Missing, repeated and cross-arm exposure ids, from one grouping on the id."""
-    per_id = assignments.groupBy(key).agg(
+def exposure_audit(assignments: DataFrame, key: str = "order_id", by: Sequence[str] = ()) -> DataFrame:
+    """Missing, repeated and cross-arm exposure ids, from one grouping on the id.
+
+    ``by`` names columns, such as an experiment's id, that get a row of their own each.
+    """
+    per_id = assignments.groupBy(*by, key).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.size(F.collect_set("variant")).alias("_arms"),
     )
     known = F.col(key).isNotNull()
-    return per_id.agg(
+    return per_id.groupBy(*by).agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("exposures"),
         F.coalesce(F.sum(F.when(~known, F.col("_rows"))), F.lit(0)).cast("long").alias("null_ids"),
         F.count(F.when(known, F.lit(1))).cast("long").alias("distinct_ids"),
@@ -375,8 +378,8 @@ COVARIATES = (
 )
 
 
-def covariate_balance(assignments: DataFrame) -> DataFrame:
-    """Standardised mean difference of each cleaned pre-treatment covariate."""
+def covariate_balance(assignments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Standardised mean difference of each cleaned pre-treatment covariate, per ``by`` group."""
     aggs = []
     for name, clean in COVARIATES:
         x = clean_numeric(name, *clean)
@@ -386,7 +389,7 @@ def covariate_balance(assignments: DataFrame) -> DataFrame:
                 F.var_samp(_arm(v, x)).alias(f"{name}__var_{p}"),
                 F.count(_arm(v, x)).alias(f"{name}__n_{p}"),
             ]
-    wide = assignments.agg(*aggs)
+    wide = assignments.groupBy(*by).agg(*aggs)
     rows = []
     for name, _ in COVARIATES:
         mc, mt = F.col(f"{name}__mean_c"), F.col(f"{name}__mean_t")
@@ -394,7 +397,7 @@ def covariate_balance(assignments: DataFrame) -> DataFrame:
         enough = (F.col(f"{name}__n_c") >= 2) & (F.col(f"{name}__n_t") >= 2)
         smd = F.when(enough & (root != 0), (mt - mc) / root)
         rows.append(F.struct(F.lit(name).alias("covariate"), mc.alias("control_mean"), mt.alias("treatment_mean"), smd.alias("smd")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return wide.select(*by, F.explode(F.array(*rows)).alias("_r")).select(*by, "_r.*")
 
 
 GUARDRAILS = (
@@ -404,8 +407,8 @@ GUARDRAILS = (
 )
 
 
-def guardrail_check(assignments: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Flag guardrails that worsen beyond ``tolerance`` and the share of adjusted values."""
+def guardrail_check(assignments: DataFrame, tolerance: float = 0.01, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``by`` group, flag guardrails that worsen beyond ``tolerance`` and the share of adjusted values."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for name, g, raw, (lo, hi), _ in GUARDRAILS:
         aggs += [
@@ -413,7 +416,7 @@ def guardrail_check(assignments: DataFrame, tolerance: float = 0.01) -> DataFram
             F.avg(_arm(TREATMENT, F.col(g))).alias(f"{name}__t"),
             F.count(F.when(outside_clip(raw, lo, hi), F.lit(1))).alias(f"{name}__adj"),
         ]
-    wide = assignments.agg(*aggs)
+    wide = assignments.groupBy(*by).agg(*aggs)
     rows = []
     for name, _, _, _, higher_is_worse in GUARDRAILS:
         c, t = F.col(f"{name}__c"), F.col(f"{name}__t")
@@ -429,11 +432,11 @@ def guardrail_check(assignments: DataFrame, tolerance: float = 0.01) -> DataFram
                 F.try_divide(F.col(f"{name}__adj").cast("double"), F.col("_rows")).alias("adjusted_share"),
             )
         )
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return wide.select(*by, F.explode(F.array(*rows)).alias("_r")).select(*by, "_r.*")
 
 
 def sample_size_check(
-    counts: DataFrame, mde: float = 0.015, alpha: float = 0.05, power: float = 0.8
+    counts: DataFrame, mde: float = 0.015, alpha: float = 0.05, power: float = 0.8, by: Sequence[str] = ()
 ) -> DataFrame:
     """Units needed per arm to detect ``mde`` over the control rate, against units seen in both."""
     za, zb = normal_quantile(1.0 - alpha / 2.0), normal_quantile(power)
@@ -445,6 +448,7 @@ def sample_size_check(
     ) / (mde * mde)
     required = F.ceil(need).cast("long")
     return counts.select(
+        *by,
         _with_both_arms(p1).alias("baseline_rate"),
         required.alias("required_per_arm"),
         F.col("nc").cast("long").alias("control_users"),
@@ -508,32 +512,40 @@ def sequential_looks(assignments_dated: DataFrame, date_col: str = "look_date",
 def cuped_test(frame: DataFrame, pre_col: str = "pre_spend", y_col: str = "converted") -> DataFrame:
     """Variance-reduced difference in means: ``y' = y - theta (x - mean x)``.
 
-    ``theta`` and the mean of ``x`` come from one global aggregate; the adjusted arm
-    statistics from a second pass.
+    One aggregate gives the means, variances and covariances of all rows and of each arm;
+    the statistics of ``y'`` follow from them, so the rows are read once.
     """
     x, y = F.col(pre_col).cast("double"), F.col(y_col).cast("double")
-    stats = frame.agg(
-        F.covar_samp(y, x).alias("_cov"), F.var_samp(x).alias("_var"), F.avg(x).alias("_mx")
-    ).select(
-        F.when(F.col("_var").isNull() | (F.col("_var") == 0), F.lit(0.0))
-        .otherwise(F.col("_cov") / F.col("_var"))
-        .alias("theta"),
-        "_mx",
-    )
-    key = "_one"
-    adj = (
-        frame.withColumn(key, F.lit(1))
-        .join(F.broadcast(stats.withColumn(key, F.lit(1))), key)
-        .withColumn("_y", y - F.col("theta") * (x - F.col("_mx")))
-    )
-    arms = adj.agg(
-        F.first("theta").alias("theta"),
-        F.avg(_arm(CONTROL, F.col("_y"))).alias("control_mean"),
-        F.avg(_arm(TREATMENT, F.col("_y"))).alias("treatment_mean"),
-        F.var_samp(_arm(CONTROL, F.col("_y"))).alias("_vc"),
-        F.var_samp(_arm(TREATMENT, F.col("_y"))).alias("_vt"),
-        F.count(_arm(CONTROL, F.col("_y"))).alias("_nc"),
-        F.count(_arm(TREATMENT, F.col("_y"))).alias("_nt"),
+    both = x.isNotNull() & y.isNotNull()
+    aggs = [F.covar_samp(y, x).alias("_cov"), F.var_samp(x).alias("_var"), F.avg(x).alias("_mx")]
+    for v, p in ((CONTROL, "c"), (TREATMENT, "t")):
+        xa, ya = _arm(v, F.when(both, x)), _arm(v, F.when(both, y))
+        aggs += [
+            F.count(xa).alias(f"_n{p}"),
+            F.avg(xa).alias(f"_x{p}"),
+            F.avg(ya).alias(f"_y{p}"),
+            F.var_samp(xa).alias(f"_vx{p}"),
+            F.var_samp(ya).alias(f"_vy{p}"),
+            F.covar_samp(ya, xa).alias(f"_cov{p}"),
+        ]
+    theta = F.when(F.col("_var").isNull() | (F.col("_var") == 0), F.lit(0.0)).otherwise(F.col("_cov") / F.col("_var"))
+
+    def mean(p: str) -> Column:
+        return F.col(f"_y{p}") - F.col("theta") * (F.col(f"_x{p}") - F.col("_mx"))
+
+    def variance(p: str) -> Column:
+        v = F.col(f"_vy{p}") - 2 * F.col("theta") * F.col(f"_cov{p}") + F.col("theta") ** 2 * F.col(f"_vx{p}")
+        return F.when(v < 0, F.lit(0.0)).otherwise(v)
+
+    arms = frame.agg(*aggs).withColumn("theta", theta)
+    arms = arms.select(
+        "theta",
+        mean("c").alias("control_mean"),
+        mean("t").alias("treatment_mean"),
+        variance("c").alias("_vc"),
+        variance("t").alias("_vt"),
+        "_nc",
+        "_nt",
     )
     lift = F.col("treatment_mean") - F.col("control_mean")
     se = F.sqrt(F.col("_vt") / F.col("_nt") + F.col("_vc") / F.col("_nc"))

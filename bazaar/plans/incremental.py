@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -40,16 +41,26 @@ def _label_parts(label: str) -> tuple[int, int]:
     return int(year), int(month)
 
 
-def fact_for_months(tables: dict[str, DataFrame], months: DataFrame, run_time: datetime) -> DataFrame:
+def purchased_in(months: Sequence[str]) -> Column:
+    """Whether an order was bought in one of the UTC months, as time bounds that reach the scan."""
+
+    def within(label: str) -> Column:
+        year, month = _label_parts(label)
+        start = datetime(year, month, 1, tzinfo=timezone.utc)
+        end = datetime(year + month // 12, month % 12 + 1, 1, tzinfo=timezone.utc)
+        bought = F.col("order_purchase_timestamp")
+        return (bought >= F.lit(start)) & (bought < F.lit(end))
+
+    return reduce(lambda a, b: a | b, map(within, months))
+
+
+def fact_for_months(tables: dict[str, DataFrame], months: Sequence[str], run_time: datetime) -> DataFrame:
     """The order fact of just the orders purchased in ``months``.
 
     Children are cut to those orders before they are rolled up, so the work follows the
     size of the rebuilt months, not of the whole history.
     """
-    purchase = month_label(F.year(utc_date("order_purchase_timestamp")), F.month(utc_date("order_purchase_timestamp")))
-    orders = tables["shop_orders"].withColumn("_label", purchase).join(
-        F.broadcast(months.select(F.col("partition").alias("_label"))), "_label", "left_semi"
-    ).drop("_label")
+    orders = tables["shop_orders"].filter(purchased_in(months))
     ids = orders.select("order_id").distinct()
     cut = {
         name: tables[name].join(ids, "order_id", "left_semi")
@@ -88,9 +99,8 @@ def incremental_refresh(
     labels = sorted(r.partition for r in rebuild.collect())
     counts: dict[str, int] = {}
     if labels:
-        months = spark.createDataFrame([(m,) for m in labels], "partition string")
         staged = f"{warehouse}/staging/incremental-{uuid.uuid4().hex[:8]}"
-        write_table(fact_for_months(tables, months, when).select(*FACT_COLUMNS), staged, PARTITION_COLUMNS)
+        write_table(fact_for_months(tables, labels, when).select(*FACT_COLUMNS), staged, PARTITION_COLUMNS)
         written = spark.read.parquet(staged)
         label = month_label("purchase_year", "purchase_month")
         per_month = written.groupBy(label.alias("partition")).agg(F.count(F.lit(1)).alias("rows"))

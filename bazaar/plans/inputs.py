@@ -33,10 +33,14 @@ CLUSTER_KEYS = {
 }
 
 
+# Long texts that no job on these tables reads.
+LEFT_OUT = {"order_reviews": ("review_comment_title", "review_comment_message")}
+
+
 def silver_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """The named raw tables without exact repeated rows."""
+    """The named raw tables without exact repeated rows, and without the texts of reviews."""
     return {
-        n: drop_exact_duplicates(df, cluster_by=CLUSTER_KEYS.get(n, ()))
+        n: drop_exact_duplicates(df, cluster_by=CLUSTER_KEYS.get(n, ()), leave_out=LEFT_OUT.get(n, ()))
         for n, df in raw(spark, root, names).items()
     }
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions.dates import month_label
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS
 from bazaar.operators.quality import REPORT_SCHEMA, gate, quality_checks as checks_of, quality_report
 from bazaar.plans.inputs import DEFAULT_RUN_TIME, silver_fact, silver_tables
@@ -23,6 +24,7 @@ from bazaar.plans.refresh import (
     lite_refresh as _lite_refresh,
     partition_counts,
     partition_reconciliation as _reconcile,
+    publish_months,
     write_bronze,
     write_silver,
 )
@@ -87,9 +89,16 @@ def quality_gate(spark: SparkSession, root: str, run_time: datetime = DEFAULT_RU
 
 
 def fact_partition_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Write the fact partitioned by purchase year and month; rows per partition read back."""
-    path = fresh_folder(spark, "fact_orders")
-    write_table(silver_fact(spark, root).select(*FACT_COLUMNS), path, PARTITION_COLUMNS, dynamic=False)
+    """Publish the fact by purchase year and month, then its newest month alone once more.
+
+    The first write replaces the whole table, the second only the month in which orders still
+    change.  Returns the rows per partition read back.
+    """
+    staged, path = fresh_folder(spark, "fact_staged"), fresh_folder(spark, "fact_orders")
+    write_table(silver_fact(spark, root).select(*FACT_COLUMNS), staged)
+    fact = spark.read.parquet(staged)
+    write_table(fact, path, PARTITION_COLUMNS, dynamic=False)
+    publish_months(fact, path, fact.agg(F.max(month_label(*PARTITION_COLUMNS)).alias("partition")))
     return partition_counts(spark.read.parquet(path))
 
 
