@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.columns import let, stored, words
+from bazaar.llm.columns import if_small, let, stored, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -108,16 +108,20 @@ def _bin(distance: Column) -> Column:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Per group of ``rows`` its estimates ``e`` and the ``scale`` of its distances."""
+    """Per group of ``rows`` its estimates ``e`` and the ``scale`` of its distances.
+
+    What is known of a group is sent to its rows, not the rows to it, so that a group with
+    a large share of all documents stays spread over all tasks.
+    """
     middle = rows.groupBy("_group").agg(*(F.percentile(v, F.lit(0.5)).alias(f"c{i}") for i, v in enumerate(VECTOR)))
-    centred = rows.join(middle, "_group")
+    centred = rows.join(if_small(stored(middle, "medians")), "_group")
     apart = reduce(lambda a, b: a + b, (((F.col(v) - F.col(f"c{i}")) / LEAST_SPREAD[i]) ** 2 for i, v in enumerate(VECTOR)))
     near = centred.withColumn("_d", _bin(apart))
     for _ in range(CONCENTRATION_STEPS + 1):
         limits = near.groupBy("_group").agg(F.percentile("_d", F.lit(CORE_SHARE)).alias("_limit"))
-        core = near.join(limits, "_group").where("_d <= _limit")
+        core = near.join(if_small(stored(limits, "limits")), "_group").where("_d <= _limit")
         estimates = stored(_estimates(core), "estimates")
-        near = rows.join(estimates, "_group").withColumn("_d", _bin(_distance()))
+        near = rows.join(if_small(estimates), "_group").withColumn("_d", _bin(_distance()))
     scales = near.groupBy("_group").agg(F.count("*").alias("_size"), (F.expm1(F.percentile("_d", F.lit(0.5)) / 100) / MEDIAN_DISTANCE).alias("scale"))
     return stored(estimates.join(scales.where(F.col("_size") >= MIN_GROUP), "_group").select("_group", "e", F.greatest("scale", F.lit(1.0)).alias("scale")), "estimates")
 
@@ -127,6 +131,6 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     group = F.concat_ws("\n", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in (lang, source)))
     rows = stored(text_statistics(docs.withColumn("_group", group), text).withColumn("base_failed", base_failed()), "statistics")
     estimates = robust_estimates(rows.where("NOT base_failed").select("_group", *VECTOR))
-    judged = rows.join(estimates, "_group", "left").withColumn("distance", _distance() / F.col("scale"))
+    judged = rows.join(if_small(estimates), "_group", "left").withColumn("distance", _distance() / F.col("scale"))
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
     return judged.drop("_group", "e", "scale", *VECTOR)
