@@ -3,9 +3,9 @@
 Fixed limits on length and repetition come first.  The other documents are judged by a
 vector of transformed statistics: mean word length, symbols, capitals and exclamation
 marks, and repeated words.  For each language and source, the mean and covariance of the
-vectors are estimated from the most concentrated part of its documents (the minimum
+vectors are estimated from the most concentrated half of its documents (the minimum
 covariance determinant, reached by repeated concentration), so that junk doesn't move
-them.  A document is rejected if its Mahalanobis distance from them is too large.
+them unless it is the larger part.  A document is rejected if its Mahalanobis distance from them is too large.
 
 Everything is a Spark SQL expression or aggregate.  Statistics are whole thousandths, so
 that their sums are exact and don't depend on how rows are dealt out.
@@ -28,7 +28,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_GROUP = 30
 #: Share of a group's documents that its estimates rest on.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 CONCENTRATION_STEPS = 3
 #: Standard deviations, in thousandths, that every statistic is granted at least.
 LEAST_SPREAD = (60, 120, 120, 120)

@@ -142,6 +142,16 @@ def test_quality_counts_and_outliers(session, texts):
     assert [found[92][c] for c in quality_rules.BASE] == [8, 8, 0, 1, 6]
 
 
+def test_outliers_are_found_where_they_are_two_fifths_of_a_group(session):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 8)))
+    plain = [[word() for _ in range(150)] for _ in range(200)]
+    signs = lambda words: " ".join(w + rng.choice(["", "##", "$$", "%%%"]) for w in words)
+    rows = [(i, signs(w) if i % 5 < 2 else " ".join(w), "en", "s") for i, w in enumerate(plain)]
+    found = quality_rules.judge(session.createDataFrame(rows, DOCS)).where("kept").collect()
+    assert {r["doc_id"] for r in found} == {i for i in range(200) if i % 5 >= 2}
+
+
 def test_longest_url_rule_decides(session):
     rules = session.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/x", "block")], "host string, path string, verdict string")
     urls = {"http://A.net/en/1?q": "allow", "http://b.a.net/en/xy": "block", "s://ba.net/": "block", "s://a.net": "allow", "a.net/": "allow", None: "allow", "http://a.network/": "allow"}
