@@ -11,8 +11,9 @@ Everything is a Spark SQL expression or aggregate.  Statistics are whole thousan
 that their sums are exact and don't depend on how rows are dealt out.
 
 A null text has no words and fails the fixed limits.  A null language or source forms a
-group of its own.  Groups with fewer than ``MIN_GROUP`` documents are judged by the fixed
-limits only.  Repeated rows are judged alike.
+group of its own.  Where fewer than ``MIN_GROUP`` documents of a language and source pass
+the fixed limits, the estimates are those of the whole language, and of all documents where
+the language is as small.  Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from bazaar.llm.columns import if_small, let, stored, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+#: Documents that a group's own estimates need.
 MIN_GROUP = 30
 #: Share of a group's documents that its estimates rest on.
 CORE_SHARE = 0.5
@@ -39,6 +41,8 @@ MEDIAN_DISTANCE = 3.357
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VECTOR = ("x0", "x1", "x2", "x3")
+#: Name of the group of all documents.
+ALL = "all"
 
 
 def _repeated_words(found: Column) -> Column:
@@ -122,15 +126,30 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         core = near.join(if_small(stored(limits, "limits")), "_group").where("_d <= _limit")
         estimates = stored(_estimates(core), "estimates")
         near = rows.join(if_small(estimates), "_group").withColumn("_d", _bin(_distance()))
-    scales = near.groupBy("_group").agg(F.count("*").alias("_size"), (F.expm1(F.percentile("_d", F.lit(0.5)) / 100) / MEDIAN_DISTANCE).alias("scale"))
-    return stored(estimates.join(scales.where(F.col("_size") >= MIN_GROUP), "_group").select("_group", "e", F.greatest("scale", F.lit(1.0)).alias("scale")), "estimates")
+    scales = near.groupBy("_group").agg((F.expm1(F.percentile("_d", F.lit(0.5)) / 100) / MEDIAN_DISTANCE).alias("scale"))
+    return stored(estimates.join(scales, "_group").select("_group", "e", F.greatest("scale", F.lit(1.0)).alias("scale")), "estimates")
+
+
+def _judged_by(rows: DataFrame) -> DataFrame:
+    """Per language and source, the group ``_by`` whose estimates it gets: itself, its language, or all."""
+    passing = F.sum(F.when(F.col("base_failed"), 0).otherwise(1))
+    sources = stored(rows.groupBy("_lang", "_source").agg(passing.alias("n")), "group-sizes")
+    languages = stored(sources.groupBy("_lang").agg(F.sum("n").alias("n_lang")), "language-sizes")
+    by = F.when(F.col("n") >= MIN_GROUP, F.col("_source")).when(F.col("n_lang") >= MIN_GROUP, F.col("_lang")).otherwise(ALL)
+    return stored(sources.join(if_small(languages), "_lang").select("_source", by.alias("_by")), "judged-by")
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``docs`` without the text, with counts, ``base_failed``, ``distance`` and ``kept``."""
-    group = F.concat_ws("\n", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in (lang, source)))
-    rows = stored(text_statistics(docs.withColumn("_group", group), text).withColumn("base_failed", base_failed()), "statistics")
-    estimates = robust_estimates(rows.where("NOT base_failed").select("_group", *VECTOR))
-    judged = rows.join(if_small(estimates), "_group", "left").withColumn("distance", _distance() / F.col("scale"))
+    # a name starts with its length, so that no two groups of any level share one
+    named = lambda c: F.coalesce(F.concat(F.length(F.col(c).cast("string")), F.lit("="), F.col(c).cast("string")), F.lit("null"))
+    grouped = docs.withColumns({"_lang": named(lang), "_source": F.concat(named(lang), F.lit("\n"), named(source))})
+    rows = stored(text_statistics(grouped, text).withColumn("base_failed", base_failed()), "statistics")
+    judged_by = _judged_by(rows)
+    members = rows.where("NOT base_failed").select(F.explode(F.array("_source", "_lang", F.lit(ALL))).alias("_group"), *VECTOR)
+    used = stored(judged_by.select(F.col("_by").alias("_group")).distinct(), "judging-groups")
+    estimates = robust_estimates(stored(members.join(if_small(used), "_group", "left_semi"), "vectors"))
+    estimates = stored(judged_by.join(if_small(estimates), F.col("_by") == F.col("_group")).select("_source", "e", "scale"), "group-estimates")
+    judged = rows.join(if_small(estimates), "_source", "left").withColumn("distance", _distance() / F.col("scale"))
     judged = judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE))
-    return judged.drop("_group", "e", "scale", *VECTOR)
+    return judged.drop("_lang", "_source", "e", "scale", *VECTOR)

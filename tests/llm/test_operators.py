@@ -152,6 +152,14 @@ def test_outliers_are_found_where_they_are_two_fifths_of_a_group(session):
     assert {r["doc_id"] for r in found} == {i for i in range(200) if i % 5 >= 2}
 
 
+def test_small_groups_are_judged_by_their_language_or_all_documents(session, texts):
+    loud = " ".join(f"{w.upper()}!!" for w in texts[0].split())
+    rows = [(i, t, "en", f"s{i % 8}") for i, t in enumerate(texts[:38])] + [(38, texts[38], "de", "s"), (39, texts[39], None, None)]
+    rows += [(90, loud, "en", "s1"), (91, loud, "en", "only"), (92, loud, "de", "s"), (93, loud, None, None)]
+    found = quality_rules.judge(session.createDataFrame(rows, DOCS)).where("kept").collect()
+    assert {r["doc_id"] for r in found} == set(range(40))
+
+
 def test_longest_url_rule_decides(session):
     rules = session.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/x", "block")], "host string, path string, verdict string")
     urls = {"http://A.net/en/1?q": "allow", "http://b.a.net/en/xy": "block", "s://ba.net/": "block", "s://a.net": "allow", "a.net/": "allow", None: "allow", "http://a.network/": "allow"}
