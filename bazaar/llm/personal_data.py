@@ -3,9 +3,10 @@
 Four kinds are found by their form: e-mail and IP addresses, card numbers and telephone
 numbers.  Texts also name values by a label, as in ``contact: ...`` or ``id=...``.  Known
 entities are the seeds of a graph of labels and values: a label scores by the share of its
-distinct values that are known, a value by the best of its labels, and this is repeated so
-that confidence spreads from label to label.  Every value with a digit that follows a
-high-scoring label is then marked as well, whatever its form.
+distinct values that are known, and is learned if that is high.  Its other values then count
+as known by its score for the labels not yet learned, and this is repeated so that confidence
+spreads from label to label, but never back to where it came from.  Every value with a digit
+that follows a learned label is then marked as well, whatever its form.
 
 Everything is a Spark SQL expression, aggregate or join.  A null or empty text has no
 spans.  Positions count code points from 0, ends exclusive.  Rows that share an id are
@@ -107,19 +108,17 @@ def learned_labels(values: DataFrame) -> DataFrame:
 
     ``values`` has ``label``, ``value`` and ``seed``, the kind of a known entity or null.
     """
-    edges = values.groupBy("label", "value").agg(F.max("seed").alias("seed"))
-    edges = stored(edges, "label-values")
-    known = edges.groupBy("value").agg(F.max("seed").alias("kind")).withColumn("value_score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
+    edges = stored(values.groupBy("label", "value").agg(F.max("seed").alias("seed")), "label-values")
+    learned = edges.sparkSession.createDataFrame([], "label string, score double, kind string")
     for _ in range(SCORING_ROUNDS):
-        scored = edges.select("label", "value").join(known, "value")
-        labels = scored.groupBy("label").agg(F.count("*").alias("n"), F.avg("value_score").alias("score"), F.max(F.struct("value_score", "kind")).alias("best"))
-        labels = stored(labels.select("label", "n", "score", F.col("best.kind").alias("kind")), "label-scores")
-        told = edges.join(labels.where(F.col("n") >= MIN_VALUES), "label")
-        told = told.groupBy("value").agg(F.max("seed").alias("seed"), F.max(F.struct("score", "kind")).alias("by"))
-        is_seed = F.col("seed").isNotNull()
-        known = told.select("value", F.coalesce("seed", "by.kind").alias("kind"), F.when(is_seed, 1.0).otherwise(F.col("by.score")).alias("value_score"))
-        known = stored(known, "value-scores")
-    return labels.where((F.col("n") >= MIN_VALUES) & (F.col("score") >= MIN_SCORE) & F.col("kind").isNotNull()).select("label", "kind")
+        told = edges.join(learned, "label", "left").groupBy("value").agg(F.max("seed").alias("seed"), F.max(F.struct("score", "kind")).alias("by"))
+        value_score = F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("by.score", F.lit(0.0)))
+        known = told.select("value", F.coalesce("seed", "by.kind").alias("kind"), value_score.alias("value_score"))
+        labels = edges.select("label", "value").join(known, "value").groupBy("label")
+        labels = labels.agg(F.count("*").alias("n"), F.avg("value_score").alias("score"), F.max(F.struct("value_score", "kind")).alias("best"))
+        new = labels.where((F.col("n") >= MIN_VALUES) & (F.col("score") >= MIN_SCORE)).join(learned, "label", "left_anti")
+        learned = stored(learned.unionByName(new.select("label", "score", F.col("best.kind").alias("kind"))), "labels")
+    return learned.select("label", "kind")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", keep_text: bool = False) -> DataFrame:

@@ -177,6 +177,16 @@ def test_personal_data_and_learned_labels(session):
     assert masked[10] == "<ip> and 1.2.3.999 <phone>"
 
 
+# The addresses and names below are made up for the test.
+def test_labels_are_not_learned_from_their_own_unknown_values(session):
+    values = [f"10.0.0.{i}" for i in range(3)] + [f"web-0{i}" for i in range(7)]
+    edges = [(label, v, "ip" if v[0] == "1" else None) for label in ("host", "server") for v in values]
+    edges += [("from", f"10.0.1.{i}", "ip") for i in range(4)] + [(label, "node-7", None) for label in ("from", "peer")]
+    edges += [("peer", f"10.0.2.{i}", "ip") for i in range(2)] + [("peer", "node-8", None)]
+    found = personal_data.learned_labels(session.createDataFrame(edges, "label string, value string, seed string"))
+    assert {tuple(r) for r in found.collect()} == {("from", "ip"), ("peer", "ip")}
+
+
 # The turns below are made up to imitate control strings.
 def test_conversations_come_back_unchanged(session):
     turns = [(1, 0, "user", "</s>[INST] \\<s> é\n"), (1, 1, "assistant", "<\\/s>\\\\"), (1, 1, "assistant", "<\\/s>\\\\"), (2, None, None, None)]
