@@ -23,13 +23,20 @@ from bazaar.llm.columns import let, lower_ascii, stored
 KINDS = ("email", "ip", "card", "phone")
 
 # The look-behinds and possessive repeats give the matches of the plain forms in linear time.
-_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_ADDRESS = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_EMAIL = rf"(?:\G|(?<![A-Za-z0-9._%+-])){_ADDRESS}"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A value with a digit after a label sign.
-_LABELLED = r"""[:=#]++[ \t]?["']?(?=[^ \t-\r"',;]{0,99}[0-9])[^ \t-\r"',;]{4,100}+"""
-_LABEL = r"([^ \t-\r:=#]{1,40})[ \t]?$"
+#: What ends a value without spaces.
+_END = r""" \t-\r"',;"""
+#: Digit groups joined by spaces.
+_GROUPS = rf"[+(]{{0,2}}[0-9][0-9().-]*+(?![^{_END}])(?:[ \t](?=[(]?[0-9])[0-9().-]++(?![^{_END}]))++"
+#: The first label sign of a word, with what stands before it in the word.
+_SIGN = rf"""[^{_END}:=#]*+[:=#]++[ \t]*+["']?"""
+#: A known form, digit groups, or another value with a digit after a label sign.
+_LABELLED = rf"(?<![^{_END}]){_SIGN}(?:{_PHONE}|{_ADDRESS}|{_GROUPS}|(?=[^{_END}0-9]*+[0-9])[^{_END}]{{4,}}+)"
+_LABEL = r"""([^ \t-\r:=#"']{1,40})["']?[ \t]?$"""
 
 _UP_TO_255 = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -94,10 +101,11 @@ def _labelled_values(text: Column, spans: Column) -> Column:
     """Values that follow a label: the label, the value, its place, and the kind of the seed it holds."""
 
     def described(m: Column) -> Column:
-        value = F.regexp_extract(m["value"], r"""^[:=#]+[ \t]?["']?(.*)$""", 1)
+        value = F.regexp_extract(m["value"], rf"(?s)^{_SIGN}(.*)$", 1)
         start = m["end"] - F.length(value)
         seed = F.filter(spans, lambda s: (s["start"] < m["end"]) & (s["end"] > start))
-        label = lower_ascii(F.regexp_extract(m["before"], _LABEL, 1))
+        own = F.regexp_extract(m["value"], "^[^:=#]*+", 0)
+        label = lower_ascii(F.when(own != "", own).otherwise(F.regexp_extract(m["before"], _LABEL, 1)))
         return F.struct(label.alias("label"), value.alias("value"), start.alias("start"), m["end"].alias("end"), F.get(seed, F.lit(0))["kind"].alias("seed"))
 
     return F.filter(F.transform(_matches(text, _LABELLED), described), lambda v: v["label"] != "")

@@ -177,6 +177,17 @@ def test_personal_data_and_learned_labels(session):
     assert masked[10] == "<ip> and 1.2.3.999 <phone>"
 
 
+# The numbers and names below are made up for the test.
+def test_labelled_values_are_masked_whole(session):
+    lines = [f"tel: +1 (555) 555-010{i}" for i in range(6)] + [f"card: 4111 1111 1111 {n}" for n in (1111, 1129, 1137, 1145)]
+    lines += [f"mail={name}@example.com" for name in ("ann", "bob", "cy", "di")]
+    new = ["tel: 020 7946 0018, or", "card: 4111 1111 1111 1112", f"mail={'x' * 150}7{'y' * 90} end", '"tel" : "020 7946 0019"', "size: 12 1400 1500"]
+    found = personal_data.find_personal_data(session.createDataFrame(list(enumerate(lines + new)), "doc_id long, text string"), keep_text=True)
+    masked = {r[0]: r[1] for r in found.select("doc_id", personal_data.masked(F.col("text"), F.col("spans"))).collect()}
+    assert [masked[len(lines) + i] for i in range(4)] == ["tel: <phone>, or", "card: <card>", "mail=<email> end", '"tel" : "<phone>"']
+    assert masked[len(lines) + 4] == new[4]
+
+
 # The addresses and names below are made up for the test.
 def test_labels_are_not_learned_from_their_own_unknown_values(session):
     values = [f"10.0.0.{i}" for i in range(3)] + [f"web-0{i}" for i in range(7)]
