@@ -34,11 +34,18 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Of rows that repeat an id and its text, one is kept.
+    """
     ship_package(spark)
     groups = set_join.link_groups(docs, NEAR_COPY_WIDTH, NEAR_COPY_PERCENT)
     copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    repeated = if_small(stored(repeated, "repeated"))
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

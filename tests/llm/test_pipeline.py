@@ -18,3 +18,10 @@ def test_stage_keeps_columns_and_clean_documents(spark, odd, stage):
     assert found.dtypes == docs.dtypes
     assert [(r["text"], r["kept"]) for r in found.where("doc_id = 1").collect()] == [(clean, "x")]
     assert stage(spark, docs.limit(0), odd).count() == 0
+
+
+def test_repeated_rows_are_kept_once(spark, odd):
+    ship_package(spark)
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (3, "g h i j k l"), (None, "m n"), (None, "m n")]
+    found = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), odd)
+    assert sorted(r["doc_id"] or 0 for r in found.collect()) == [0, 0, 1, 3]
