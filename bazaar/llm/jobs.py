@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import byte_classifier, chat_format, language_model, packing, personal_data, phrase_index, quality_rules, set_join, token_store, url_rules
+from bazaar.llm import (
+    byte_classifier,
+    chat_format,
+    language_model,
+    line_dedup,
+    merkle,
+    packing,
+    personal_data,
+    phrase_index,
+    quality_rules,
+    set_join,
+    token_alignment,
+    token_store,
+    url_rules,
+)
+from bazaar.llm.columns import lower_ascii
 from bazaar.llm.shipping import ship_package
 from bazaar.llm.tokens import tokenizer_file
 from bazaar.session import fresh_folder
@@ -109,3 +124,33 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = (_rest_of_id(7) == 2).alias("held_out")
     scored = language_model.score_documents(table(spark, root, "documents").select("doc_id", "text", held_out))
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drops long lines that five or more documents hold from all but the last, and digests what is left."""
+    found = line_dedup.drop_repeated_lines(table(spark, root, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document, scored by how often their ids meet anywhere."""
+    files = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(table(spark, root, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_documents(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A hash tree over all documents by language, and each document's proof checked against its root.
+
+    To show that the check works, a third of the documents is checked with its text in lower case.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs, text = table(spark, root, "documents").select(*fields), F.col("text")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower_ascii(text)).otherwise(text)
+    own, found = (merkle.digest(*map(F.col, fields[:-1]), t) for t in (text, changed))
+    proved = merkle.prove_rows(docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("id"), own.alias("digest"), found.alias("found")))
+    proof = F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return proved.select(F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", proof, "folded_root", verified)
