@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,13 @@ SLICE = 1024
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Between words that are aligned on their own.
+WORD_ENDS = re.compile(r"(?<=\S) (?=[^\W_])")
+#: Characters of new words that are encoded as one text.
+RUN_CHARS = 1 << 14
+#: Length of the groups of known words beyond which they are forgotten.
+KEPT_CHARS = 1 << 25
+
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 #: Columns of aligned rows, besides ``doc_id``.
 TYPES = dict.fromkeys((*COUNTS, "block", "place", "n", "plane", "a", "b"), pa.int64()) | {"groups": pa.string(), "documents": pa.binary()}
@@ -67,49 +76,99 @@ class SentencePieces:
         return self.model.encode(texts, num_threads=1)
 
 
+def _runs(words: list[str]) -> list[list[str]]:
+    """The words in runs that can be encoded as one text; other words stand alone."""
+    apart = [[word] for word in words if not (word[:1].isalnum() and not word[-1].isspace())]
+    fit = [word for word in words if word[:1].isalnum() and not word[-1].isspace()]
+    ends = np.cumsum([len(word) for word in fit]) // RUN_CHARS
+    return apart + [fit[i:j] for i, j in itertools.pairwise([0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(fit)]) if i < j]
+
+
 class Aligner:
-    """Aligns texts under a byte-level tokenizer (a) and a sentence piece tokenizer (b)."""
+    """Aligns texts under a byte-level tokenizer (a) and a sentence piece tokenizer (b).
+
+    Both always end a token before a single space that a letter or digit follows, so a text's
+    alignment is that of its words one after another.  Each distinct word is aligned once and
+    kept for later texts.
+    """
 
     def __init__(self, a_path: str, b_path: str):
         self.sides = BytePairs(a_path), SentencePieces(b_path)
         self.lengths = [np.fromiter(map(len, side.pieces), np.int64) for side in self.sides]
         self.base = len(self.sides[1].pieces)
         self.names = [f"{i}{mark}" for side, marks in zip(self.sides, (",|", ",;")) for i in range(len(side.pieces)) for mark in marks]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.chars = 0
+        self.counts = np.zeros((0, len(COUNTS)), np.int64)
+        self.pairs = np.zeros(0, np.int64)
 
     def align(self, texts: list[str]) -> tuple[dict[str, np.ndarray | list[str]], np.ndarray, np.ndarray]:
         """Counts and groups of each text, then the text and the id pair of every link."""
-        coded = self._tokens(texts)
-        sizes = [np.fromiter(map(len, side), np.int64, len(side)) for side in coded]
-        ids = [np.fromiter((i for own in side for i in own), np.int64, int(n.sum())) for side, n in zip(coded, sizes)]
+        words = [WORD_ENDS.split(text) for text in texts]
+        self._learn({word for own in words for word in own})
+        number = np.fromiter((self.known[word] for own in words for word in own), np.int64)
+        bounds = np.concatenate([[0], np.cumsum([len(own) for own in words])])
+        text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        lost = np.zeros(len(texts), bool)
+        lost[text_of[self.counts[number, 0] == 0]] = True
+        counts = np.add.reduceat(self.counts[number], bounds[:-1]) * ~lost[:, None]
+        groups = ["" if gone else ";".join(map(self.groups.__getitem__, number[i:j].tolist())) for gone, i, j in zip(lost, bounds, bounds[1:])]
+        number, text_of = number[~lost[text_of]], text_of[~lost[text_of]]
+        links = self.counts[number, -1]
+        start = (np.cumsum(self.counts[:, -1]) - self.counts[:, -1])[number]
+        pairs = self.pairs[np.repeat(start - np.cumsum(links) + links, links) + np.arange(links.sum())]
+        return dict(zip(COUNTS, counts.T)) | {"groups": groups}, np.repeat(text_of, links), pairs
+
+    def _learn(self, words: set[str]) -> None:
+        """Aligns the words that aren't known yet; makes room first if too much is kept."""
+        if self.chars > KEPT_CHARS:
+            self._forget()
+        new = [word for word in words if word not in self.known]
+        if new:
+            new, counts, groups, pairs = self._align_words(new)
+            self.known |= zip(new, range(len(self.known), len(self.known) + len(new)))
+            self.groups += groups
+            self.chars += sum(map(len, groups))
+            self.counts, self.pairs = np.concatenate([self.counts, counts]), np.concatenate([self.pairs, pairs])
+
+    def _align_words(self, words: list[str]) -> tuple[list[str], np.ndarray, list[str], np.ndarray]:
+        """The words in a new order, counts and groups of each, and the id pairs of all links."""
+        runs, coded = zip(*self._encode(_runs(words)))
+        words = [word for run in runs for word in run]
+        ids = [np.fromiter(itertools.chain.from_iterable(side), np.int64) for side in zip(*coded)]
         ends = [np.cumsum(length[own]) for length, own in zip(self.lengths, ids)]
-        shared = np.intersect1d(*ends, assume_unique=True)
-        every = np.union1d(*ends)
-        text_of = [np.repeat(np.arange(len(texts)), n) for n in sizes]
+        shared, every = np.intersect1d(*ends, assume_unique=True), np.union1d(*ends)
         a, b = (np.searchsorted(end, every) for end in ends)
-        link_text = text_of[0][a]
-        count = lambda of: np.bincount(of, minlength=len(texts))
-        group_text = text_of[0][np.searchsorted(ends[0], shared)]
-        found = dict(zip(COUNTS, (*sizes, count(group_text), count(link_text))))
-        return found | {"groups": self._groups(ids, ends, shared, sizes)}, link_text, ids[0][a] * self.base + ids[1][b]
-
-    def _tokens(self, texts: list[str]) -> list[list[list[int]]]:
-        """The ids of each text on both sides; none where either side's bytes differ from the text."""
-        coded = [side.encode(texts) for side in self.sides]
-        for i, text in enumerate(texts):
+        size = [len(word.encode()) + 1 if a_ids else 0 for run, (a_ids, _) in zip(runs, coded) for word in run]
+        word_end = np.cumsum(size)
+        counts = np.stack([np.bincount(np.searchsorted(word_end, at), minlength=len(words)) for at in (*ends, shared, every)], axis=1)
+        return words, counts, self._groups(ids, ends, shared, counts[:, 0] + counts[:, 1]), ids[0][a] * self.base + ids[1][b]
+
+    def _encode(self, runs: list[list[str]]) -> Iterator[tuple[list[str], tuple[list[int], list[int]]]]:
+        """Both sides' ids of each run of words; none for a word whose bytes a side doesn't give back."""
+        texts = [" ".join(run) for run in runs]
+        for run, text, *ids in zip(runs, texts, *(side.encode(texts) for side in self.sides)):
             whole = b" " + text.encode()
-            if not text or any(b"".join(map(side.pieces.__getitem__, ids[i])) != whole for side, ids in zip(self.sides, coded)):
-                coded[0][i] = coded[1][i] = []
-        return coded
-
-    def _groups(self, ids: list[np.ndarray], ends: list[np.ndarray], shared: np.ndarray, sizes: list[np.ndarray]) -> list[str]:
-        """Each text's groups, as ``a1,a2|b1;a3|b2,b3``."""
+            if text and all(b"".join(map(side.pieces.__getitem__, own)) == whole for side, own in zip(self.sides, ids)):
+                yield run, tuple(ids)
+            elif len(run) > 1:
+                yield from self._encode([[word] for word in run])
+            else:
+                yield run, ([], [])
+
+    def _groups(self, ids: list[np.ndarray], ends: list[np.ndarray], shared: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """Each word's groups, as ``a1,a2|b1;a3|b2,b3``."""
         names, order = [], []
         for side, (own, end) in enumerate(zip(ids, ends)):
             group = np.searchsorted(shared, end)
             names.append(2 * (own + side * len(self.sides[0].pieces)) + (shared[group] == end))
             order.append(2 * group + side)
         names = np.concatenate(names)[np.argsort(np.concatenate(order), kind="stable")].tolist()
-        bounds = np.concatenate([[0], np.cumsum(sizes[0] + sizes[1])]).tolist()
+        bounds = np.concatenate([[0], np.cumsum(sizes)]).tolist()
         return ["".join(map(self.names.__getitem__, names[i:j]))[:-1] for i, j in zip(bounds, bounds[1:])]
 
 
