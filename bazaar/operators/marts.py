@@ -11,9 +11,10 @@ from bazaar.operators.cleaning import filter_status
 from bazaar.operators.ranking import TileSpec, add_tiles
 from bazaar.operators.rollups import review_rollup, seller_order_rollup
 
-# Doubles that are means of scores are scaled to integers at this precision before exact
-# summation, so rounded means do not depend on the order of addition.
-_SCORE_SCALE = 1_000_000
+# Means of whole scores are turned into integers by this factor before they are added up, so
+# that sums don't depend on order.  Every number up to 16 divides it: the mean of that many
+# reviews an order is exact.
+_SCORE_SCALE = 720_720
 
 
 def with_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

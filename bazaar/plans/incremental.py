@@ -109,28 +109,25 @@ def incremental_refresh(
             write_table(written.select(*FACT_COLUMNS), fact_path, PARTITION_COLUMNS, dynamic=True)
         emptied = [m for m in labels if m not in counts]
         if emptied:
-            _clear_months(spark, fact_path, emptied)
+            clear_months(spark, fact_path, [_label_parts(m) for m in emptied])
     record_run(spark.read.parquet(fact_path), ledger, when)
     return spark.createDataFrame([(m, int(counts.get(m, 0))) for m in labels], REBUILT_SCHEMA)
 
 
-def _clear_months(spark: SparkSession, fact_path: str, months: Sequence[str]) -> None:
-    """Overwrite months that no longer have rows with nothing, through a catalog table."""
-    database = "incremental_" + uuid.uuid4().hex[:10]
+def clear_months(spark: SparkSession, path: str, months: Sequence[tuple[int | None, int | None]]) -> None:
+    """Overwrite months of a table with nothing, through a catalog table.
+
+    A dynamic overwrite only replaces months that still have rows.
+    """
+    database = "cleared_" + uuid.uuid4().hex[:10]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    table = f"`{database}`.`fact_orders`"
-    spark.catalog.createTable(f"{database}.fact_orders", path=fact_path, source="parquet")
-    spark.catalog.recoverPartitions(f"{database}.fact_orders")
-    data_cols = [c for c in FACT_COLUMNS if c not in PARTITION_COLUMNS]
-    schema = spark.read.parquet(fact_path).select(*data_cols).schema
-    spark.createDataFrame([], schema).createOrReplaceTempView("_no_fact_rows")
-    for m in months:
-        year, month = _label_parts(m)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (purchase_year={year}, purchase_month={month}) "
-            f"SELECT {', '.join(data_cols)} FROM _no_fact_rows"
-        )
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(f"{database}.months", path=path, source="parquet")
+    spark.catalog.recoverPartitions(f"{database}.months")
+    spark.createDataFrame([], spark.read.parquet(path).drop(*PARTITION_COLUMNS).schema).createOrReplaceTempView("_no_rows")
+    for parts in months:
+        named = ", ".join(f"{c}={'NULL' if p is None else p}" for c, p in zip(PARTITION_COLUMNS, parts))
+        spark.sql(f"INSERT OVERWRITE TABLE `{database}`.`months` PARTITION ({named}) SELECT * FROM _no_rows")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`months`")
     spark.sql(f"DROP DATABASE IF EXISTS `{database}`")
 
 

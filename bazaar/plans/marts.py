@@ -101,7 +101,7 @@ seller_mart AS (
   SELECT p.seller_id, s.seller_city, s.seller_state,
          CAST(COUNT(DISTINCT p.order_id) AS BIGINT) AS orders,
          SUM(p.ic) / 100.0 AS item_revenue, SUM(p.fc) / 100.0 AS freight_value,
-         {rounded_ratio_sql(f"SUM({scaled_sql('rv.rs')})", 'COUNT(rv.rs) * 1000000', 2)}
+         {rounded_ratio_sql(f"SUM({scaled_sql('rv.rs')})", 'COUNT(rv.rs) * 720720', 2)}
              AS average_review_score
   FROM pairs p LEFT JOIN sel s ON p.seller_id = s.seller_id
   LEFT JOIN rv ON p.order_id = rv.order_id

@@ -3,7 +3,8 @@
 Layout under a warehouse folder::
 
     bronze/<table>        every source row, names normalised, ``_ingested_at`` stamped
-    silver/<table>        bronze without exact repeated rows (stamps ignored)
+    silver/<table>        bronze without exact repeated rows (stamps ignored); orders are
+                          partitioned by purchase month, so that a merge rewrites few of them
     staging/<run>/fact_orders   the fact of a run, checked before publication
     reports/<run>         the quality report of a run (JSON)
     gold/fact_orders      partitioned by purchase_year, purchase_month
@@ -18,14 +19,14 @@ gold while a run publishes can see some tables new and some old.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions.dates import month_label
+from bazaar.functions.dates import month_label, utc_date
 from bazaar.operators import marts
 from bazaar.operators.cleaning import drop_exact_duplicates
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS, lite_fact
@@ -37,7 +38,7 @@ from bazaar.operators.quality import (
     quality_report,
 )
 from bazaar.plans.inputs import DEFAULT_RUN_TIME, fact_from
-from bazaar.plans.ledger import latest_state, partition_labels, record_run
+from bazaar.plans.ledger import latest_state, record_run
 from bazaar.sources.load import load_sources, stamp
 from bazaar.sources.schemas import BATCH_SOURCES, LITE_SOURCES
 from bazaar.sources.sinks import read_json, write_json, write_table
@@ -71,14 +72,18 @@ def write_bronze(
     fmt: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Load every source (failing before any write if one is missing) and write bronze."""
-    tables = load_sources(spark, source_root, names, fmt)
+    return store_bronze(load_sources(spark, source_root, names, fmt), warehouse, run_time)
+
+
+def store_bronze(tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime) -> dict[str, DataFrame]:
+    """Write loaded source tables as bronze."""
     run_together(
         *[
             (lambda n=name, d=df: write_table(stamp(d, "_ingested_at", run_time), f"{warehouse}/bronze/{n}"))
             for name, df in tables.items()
         ]
     )
-    return {n: spark.read.parquet(f"{warehouse}/bronze/{n}") for n in names}
+    return {n: df.sparkSession.read.parquet(f"{warehouse}/bronze/{n}") for n, df in tables.items()}
 
 
 def write_silver(spark: SparkSession, warehouse: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -86,27 +91,73 @@ def write_silver(spark: SparkSession, warehouse: str, names: Iterable[str]) -> d
     names = list(names)
 
     def one(name: str) -> None:
-        bronze = spark.read.parquet(f"{warehouse}/bronze/{name}")
-        write_table(drop_exact_duplicates(bronze).drop("_ingested_at"), f"{warehouse}/silver/{name}")
+        distinct = drop_exact_duplicates(spark.read.parquet(f"{warehouse}/bronze/{name}")).drop("_ingested_at")
+        by_month = name == "shop_orders"
+        write_table(with_purchase_month(distinct) if by_month else distinct, f"{warehouse}/silver/{name}", PARTITION_COLUMNS if by_month else ())
 
     run_together(*[(lambda n=name: one(n)) for name in names])
-    return {n: spark.read.parquet(f"{warehouse}/silver/{n}") for n in names}
+    return {n: read_silver(spark, warehouse, n) for n in names}
+
+
+def with_purchase_month(orders: DataFrame) -> DataFrame:
+    """Orders with the UTC year and month of their purchase, by which they are stored."""
+    bought = utc_date("order_purchase_timestamp")
+    return orders.withColumns(dict(zip(PARTITION_COLUMNS, (F.year(bought), F.month(bought)))))
+
 
+def read_silver(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A silver table with the columns of its source."""
+    return spark.read.parquet(f"{warehouse}/silver/{name}").drop(*PARTITION_COLUMNS)
 
-def publish_gold(spark: SparkSession, warehouse: str, fact: DataFrame, silver: dict[str, DataFrame]) -> None:
-    """Write the four gold tables from a staged fact and silver sources."""
-    gold = f"{warehouse}/gold"
+
+def gold_marts(fact: DataFrame, silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three marts over an order fact and silver sources."""
+    return {
+        "daily_sales_kpis": marts.daily_kpis(fact),
+        "seller_performance": marts.seller_performance(silver["order_items"], silver["sellers"], silver["order_reviews"]),
+        "customer_rfm": marts.customer_rfm(fact, recent_is_best=False),
+    }
+
+
+def write_gold(tables: Mapping[str, DataFrame], path: Callable[[str], str]) -> None:
+    """Write gold tables, each to ``path(name)``; the fact is partitioned by purchase month."""
     run_together(
-        lambda: write_table(fact, f"{gold}/fact_orders", PARTITION_COLUMNS, dynamic=False),
-        lambda: write_table(marts.daily_kpis(fact), f"{gold}/daily_sales_kpis"),
-        lambda: write_table(
-            marts.seller_performance(silver["order_items"], silver["sellers"], silver["order_reviews"]),
-            f"{gold}/seller_performance",
-        ),
-        lambda: write_table(marts.customer_rfm(fact, recent_is_best=False), f"{gold}/customer_rfm"),
+        *[
+            (lambda n=name, d=df: write_table(d, path(n), PARTITION_COLUMNS if n == "fact_orders" else ()))
+            for name, df in tables.items()
+        ]
     )
 
 
+def checked_gold(
+    tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Bronze and silver of the source tables, and the four gold tables, not yet published.
+
+    The fact is staged and checked; returns the gold tables and the saved report.  Raises
+    :class:`QualityGateError` when a check fails.
+    """
+    tag = _run_tag(run_time)
+    spark = tables["shop_orders"].sparkSession
+    store_bronze(tables, warehouse, run_time)
+    silver = write_silver(spark, warehouse, tables)
+    staged_path = f"{warehouse}/staging/{tag}/fact_orders"
+    write_table(fact_from(silver, run_time).select(*FACT_COLUMNS), staged_path, PARTITION_COLUMNS)
+    staged = spark.read.parquet(staged_path).select(*FACT_COLUMNS)
+    report = save_checks(silver["shop_orders"], staged, f"{warehouse}/reports/{tag}", run_time)
+    return {"fact_orders": staged, **gold_marts(staged, silver)}, report
+
+
+def save_checks(orders: DataFrame, fact: DataFrame, path: str, run_time: datetime) -> DataFrame:
+    """Check a fact against its orders, save the report, and raise if a check failed."""
+    write_json(quality_report(quality_checks(orders, fact), run_time), path)
+    report = read_json(fact.sparkSession, path, REPORT_SCHEMA)
+    failed = failed_checks(report)
+    if failed:
+        raise QualityGateError(failed)
+    return report
+
+
 def full_refresh(
     spark: SparkSession,
     source_root: str,
@@ -119,20 +170,14 @@ def full_refresh(
     Raises :class:`MissingSourceError` before writing anything when a source is missing,
     and :class:`QualityGateError` after saving the report when a check fails.
     """
-    tag = _run_tag(run_time)
-    write_bronze(spark, source_root, warehouse, run_time, BATCH_SOURCES, fmt)
-    silver = write_silver(spark, warehouse, BATCH_SOURCES)
-    staged_path = f"{warehouse}/staging/{tag}/fact_orders"
-    write_table(fact_from(silver, run_time).select(*FACT_COLUMNS), staged_path, PARTITION_COLUMNS)
-    staged = spark.read.parquet(staged_path).select(*FACT_COLUMNS)
-    report_path = f"{warehouse}/reports/{tag}"
-    write_json(quality_report(quality_checks(silver["shop_orders"], staged), run_time), report_path)
-    report = read_json(spark, report_path, REPORT_SCHEMA)
-    failed = failed_checks(report)
-    if failed:
-        raise QualityGateError(failed)
-    publish_gold(spark, warehouse, staged, silver)
-    record_run(spark.read.parquet(f"{warehouse}/gold/fact_orders"), f"{warehouse}/ledger", run_time)
+    return refresh_from(load_sources(spark, source_root, BATCH_SOURCES, fmt), warehouse, run_time)
+
+
+def refresh_from(tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The full rebuild from source tables that are loaded already."""
+    gold, report = checked_gold(tables, warehouse, run_time)
+    write_gold(gold, lambda name: f"{warehouse}/gold/{name}")
+    record_run(report.sparkSession.read.parquet(f"{warehouse}/gold/fact_orders"), f"{warehouse}/ledger", run_time)
     return report.select(F.inline("checks"))
 
 
@@ -184,16 +229,3 @@ def partition_reconciliation(spark: SparkSession, warehouse: str) -> DataFrame:
         F.when(has_rows & in_ledger, "ok").when(has_rows, "unrecorded").otherwise("missing").alias("status"),
     )
 
-
-__all__ = [
-    "GOLD_TABLES",
-    "full_refresh",
-    "lite_refresh",
-    "partition_counts",
-    "partition_labels",
-    "partition_reconciliation",
-    "publish_gold",
-    "publish_months",
-    "write_bronze",
-    "write_silver",
-]

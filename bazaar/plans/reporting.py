@@ -289,7 +289,7 @@ FROM j GROUP BY seller_id"""
        CAST(COUNT(*) AS BIGINT) AS orders,
        {rounded_ratio_sql('SUM(delivered_on_time)', 'COUNT(delivered_on_time)', 4)} AS on_time_delivery_rate,
        {rounded_ratio_sql('SUM(delivery_days)', 'COUNT(delivery_days)', 2)} AS average_delivery_days,
-       {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 1000000', 2)}
+       {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 720720', 2)}
            AS average_review_score
 FROM fact WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL GROUP BY 1, 2"""
     sql["category_performance"] = WITH_FACT + "," + ol + "," + lines + f""",
@@ -297,7 +297,7 @@ po AS (SELECT category, order_id, SUM({cents_sql('price')}) AS c, COUNT(*) AS n
 j AS (SELECT po.*, ol.delivered_on_time, ol.review_score FROM po LEFT JOIN ol ON po.order_id = ol.order_id)
 SELECT category, SUM(c) / 100.0 AS item_revenue, CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(n) AS BIGINT) AS lines,
        {rounded_ratio_sql('COUNT(*) FILTER (WHERE delivered_on_time = 0)', 'COUNT(delivered_on_time)', 4)} AS late_rate,
-       {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 1000000', 2)}
+       {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 720720', 2)}
            AS average_review_score
 FROM j GROUP BY category"""
     sql["category_growth"] = WITH_FACT + "," + lines + f""",

@@ -37,7 +37,7 @@ def money_mean_sql(total_cents: str, count: str) -> str:
 
 
 def scaled_sql(expr: str) -> str:
-    return f"CAST(round(({expr}) * 1000000) AS BIGINT)"
+    return f"CAST(round(({expr}) * 720720) AS BIGINT)"
 
 
 SILVER_CTES = """
@@ -104,7 +104,7 @@ daily AS (
          {rounded_ratio_sql('SUM(delivered_on_time)', 'COUNT(delivered_on_time)', 4)}
              AS on_time_delivery_rate,
          {rounded_ratio_sql('SUM(delivery_days)', 'COUNT(delivery_days)', 2)} AS average_delivery_days,
-         {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 1000000', 2)}
+         {rounded_ratio_sql(f"SUM({scaled_sql('review_score')})", 'COUNT(review_score) * 720720', 2)}
              AS average_review_score
   FROM fact WHERE order_status = 'delivered'
   GROUP BY 1)

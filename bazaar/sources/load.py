@@ -6,11 +6,13 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
+from bazaar.sources.csv_text import read_csv_text
 from bazaar.sources.schemas import SOURCE_SCHEMAS
+from bazaar.sources.sinks import write_table
 
 
 class MissingSourceError(FileNotFoundError):
@@ -78,21 +80,32 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Header CSV, read as text and then typed by ``schema`` with lenient casts.
 
     Quoted fields may span lines and escape quotes by doubling them, as exporters write them;
-    surrounding blanks are kept, since dirty values must reach the checks as they are.
+    surrounding blanks are kept, since dirty values must reach the checks as they are.  An
+    empty field is NULL and ``""`` an empty text.  Large files are read by many tasks.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    df = normalize_columns(raw)
+    df = normalize_columns(read_csv_text(spark, path))
     return conform(df, schema) if schema is not None else df
 
 
+def write_parsed_csv(spark: SparkSession, path: str, schema: StructType, out: str) -> DataFrame:
+    """Load a headed CSV into a typed table at ``out`` and count what did not parse.
+
+    Returns one row per column: ``column_name``, ``row_count``, ``loaded_values`` (not NULL)
+    and ``unparsed_values``, whose text does not fit the declared type and became NULL.  The
+    counts are taken while the table is written.
+    """
+    text = normalize_columns(read_csv_text(spark, path))
+    typed = conform(text.withColumn("_text", F.struct("*")), schema)
+    counts, seen = [F.count(F.lit(1)).alias("rows")], Observation()
+    for i, name in enumerate(text.columns):
+        counts.append(F.count(name).alias(f"loaded_{i}"))
+        counts.append(F.count(F.when(F.col(name).isNull(), F.col("_text")[name])).alias(f"unparsed_{i}"))
+    write_table(typed.observe(seen, *counts).drop("_text"), out)
+    found = seen.get
+    rows = [(name, found["rows"], found[f"loaded_{i}"], found[f"unparsed_{i}"]) for i, name in enumerate(text.columns)]
+    return spark.createDataFrame(rows, "column_name string, row_count long, loaded_values long, unparsed_values long")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet table (file or partitioned folder), names normalised, types declared."""
     df = normalize_columns(spark.read.parquet(path))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import experiments as ex
 from bazaar.operators.cleaning import drop_exact_duplicates
+from bazaar.operators.marts import seller_performance
+from bazaar.operators.status import merge_status
 from bazaar.plans.governance import merge_into_orders
 from bazaar.plans.incremental import fact_for_months
 from bazaar.plans.inputs import FACT_SOURCES, raw, silver_fact, silver_tables
@@ -34,6 +36,23 @@ def test_merging_a_feed_again_changes_nothing(spark, odd, tmp_path):
     assert orders.select(kept).exceptAll(merged.select(kept)).count() == 0
 
 
+def test_of_changes_at_one_time_the_higher_id_stays(spark):
+    orders = spark.createDataFrame([("o", "created")], "order_id string, order_status string")
+    change = lambda number, status: spark.createDataFrame([("o", status, NOW, number)], "order_id string, order_status string, changed_at timestamp, change_id long")
+    merged = merge_status(merge_status(orders, change(9, "shipped")), change(5, "invoiced"))
+    assert [(r["order_status"], r["status_change_id"]) for r in merged.collect()] == [("shipped", 9)]
+    assert merge_status(merged, change(10, "delivered")).first()["order_status"] == "delivered"
+
+
+def test_mean_scores_are_rounded_from_exact_fractions(spark):
+    """Five orders with a score of 4 and three with a mean of 13 / 3: in all 33 / 8, or 4.125."""
+    scores = [(f"order {i}", score) for i in range(8) for score in ((4,) if i < 5 else (4, 4, 5))]
+    items = spark.createDataFrame([(f"order {i}", "s", 1.0, 0.0) for i in range(8)], "order_id string, seller_id string, price double, freight_value double")
+    sellers = spark.createDataFrame([("s", "c", "st")], "seller_id string, seller_city string, seller_state string")
+    found = seller_performance(items, sellers, spark.createDataFrame(scores, "order_id string, review_score int"))
+    assert found.first()["average_review_score"] == 4.13
+
+
 def test_review_texts_are_not_shuffled(spark, sf0001):
     for line in plan_of(silver_fact(spark, sf0001)).splitlines():
         assert "review_comment" not in line or "Exchange" not in line and "HashAggregate" not in line
