@@ -22,25 +22,28 @@ from pyspark.sql import types as T
 
 from bazaar.llm.columns import if_small, stored
 from bazaar.llm.token_store import binary_rows
-from bazaar.llm.tokens import encoder, with_end
+from bazaar.llm.tokens import KEPT_WORDS, encoder, with_end
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text", kept_words: int = KEPT_WORDS) -> DataFrame:
     """Each document's ids, ``end_id`` last, cut into pieces of at most ``capacity`` ids.
 
-    A null text counts as empty and gives one piece with ``end_id`` alone.
+    A null text counts as empty and gives one piece with ``end_id`` alone.  ``kept_words`` is
+    how many encoded words a worker may keep for the next documents; a job that goes on to
+    other work in the same workers keeps few, as their memory is not free until then.
     """
-    cut = functools.partial(_cut_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
+    cut = functools.partial(_cut_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity, kept_words=kept_words)
     return docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(cut, PIECE)
 
 
-def _cut_pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, kept_words: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for low in range(0, len(whole), 2048):
             batch = whole.slice(low, 2048)
             ids, sizes = with_end(*encoder(tokenizer).encode(batch.column(1)), end_id)
+            encoder(tokenizer).forget(beyond=kept_words)
             n_pieces = -(-sizes // capacity)
             doc = np.repeat(np.arange(len(sizes)), n_pieces)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)) * capacity

@@ -75,6 +75,11 @@ class TokenEncoder:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         return np.concatenate([ids for ids, _ in parts]), np.concatenate([n for _, n in parts])
 
+    def forget(self, beyond: int = 0) -> None:
+        """Frees the kept words if there are more than ``beyond``."""
+        if len(self.known) > beyond:
+            self.known.clear()
+
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word or any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special):
             return _joined([e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)])
