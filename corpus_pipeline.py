@@ -20,6 +20,8 @@ from bazaar.session import fresh_folder
 #: Words in an n-gram and hundredths of shared n-grams from which documents are near copies.
 NEAR_COPY_WIDTH, NEAR_COPY_PERCENT = 5, 80
 END_ID = 1
+#: Encoded words that a worker keeps between documents; the next stages need the memory.
+KEPT_WORDS = 50_000
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Encodes the documents and places their pieces in sequences of 2048 tokens."""
     ship_package(spark)
-    return packing.pack(packing.token_pieces(docs, tokenizer_file(TOKENIZER), END_ID))
+    return packing.pack(packing.token_pieces(docs, tokenizer_file(TOKENIZER), END_ID, kept_words=KEPT_WORDS))
 
 
 STAGES = [
