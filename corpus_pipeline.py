@@ -15,6 +15,7 @@ from bazaar.llm.columns import if_small, stored
 from bazaar.llm.jobs import TOKENIZER, table
 from bazaar.llm.shipping import ship_package
 from bazaar.llm.tokens import tokenizer_file
+from bazaar.operators.cleaning import row_digest
 from bazaar.session import fresh_folder
 
 #: Words in an n-gram and hundredths of shared n-grams from which documents are near copies.
@@ -30,9 +31,16 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that fail the quality rules or are outliers of their language and source."""
-    judged = quality_rules.judge(_whole_rows(docs), text="_row.text", lang="_row.lang", source="_row.source")
-    return judged.where("kept").select("_row.*")
+    """Drops documents that fail the quality rules or are outliers of their language and source.
+
+    Rows equal in text, language and source are judged alike, so a digest of the three stands
+    for them and no text is stored beside its statistics.
+    """
+    judged_by = ("text", "lang", "source")
+    key = row_digest(docs, judged_by).alias("_key")
+    judged = quality_rules.judge(docs.select(*judged_by, key))
+    rejected = stored(judged.where("NOT kept").select("_key").distinct(), "dropped")
+    return docs.select(F.struct("*").alias("_row"), key).join(if_small(rejected), "_key", "left_anti").select("_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
