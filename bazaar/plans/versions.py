@@ -54,10 +54,16 @@ def restore(spark: SparkSession, folder: str, version: int) -> None:
     switch_to(spark, folder, version)
 
 
-def publish_version(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> int:
-    """Write the tables as a new version and make it the current one."""
+def write_version(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> int:
+    """Write the tables as a new version that readers don't get yet; returns its number."""
     version = 1 + (_switches(spark, folder).agg(F.max("version")).first()[0] or 0)
     write_gold(tables, lambda name: f"{folder}/{name}/version={version}")
+    return version
+
+
+def publish_version(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> int:
+    """Write the tables as a new version and make it the current one."""
+    version = write_version(spark, folder, tables)
     switch_to(spark, folder, version)
     return version
 
