@@ -43,6 +43,9 @@ from bazaar.sources.load import load_sources, stamp
 from bazaar.sources.schemas import BATCH_SOURCES, LITE_SOURCES
 from bazaar.sources.sinks import read_json, write_json, write_table
 
+#: Writes a table to a path, partitioned by columns; a caller may record what is written.
+Writer = Callable[[DataFrame, str, Sequence[str]], None]
+
 GOLD_TABLES = ("fact_orders", "daily_sales_kpis", "seller_performance", "customer_rfm")
 
 
@@ -75,25 +78,29 @@ def write_bronze(
     return store_bronze(load_sources(spark, source_root, names, fmt), warehouse, run_time)
 
 
-def store_bronze(tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime) -> dict[str, DataFrame]:
+def store_bronze(
+    tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime, write: Writer = write_table
+) -> dict[str, DataFrame]:
     """Write loaded source tables as bronze."""
     run_together(
         *[
-            (lambda n=name, d=df: write_table(stamp(d, "_ingested_at", run_time), f"{warehouse}/bronze/{n}"))
+            (lambda n=name, d=df: write(stamp(d, "_ingested_at", run_time), f"{warehouse}/bronze/{n}", ()))
             for name, df in tables.items()
         ]
     )
     return {n: df.sparkSession.read.parquet(f"{warehouse}/bronze/{n}") for n, df in tables.items()}
 
 
-def write_silver(spark: SparkSession, warehouse: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def write_silver(
+    spark: SparkSession, warehouse: str, names: Iterable[str], write: Writer = write_table
+) -> dict[str, DataFrame]:
     """Silver: one copy of each distinct bronze row, ignoring the ingest stamp."""
     names = list(names)
 
     def one(name: str) -> None:
         distinct = drop_exact_duplicates(spark.read.parquet(f"{warehouse}/bronze/{name}")).drop("_ingested_at")
         by_month = name == "shop_orders"
-        write_table(with_purchase_month(distinct) if by_month else distinct, f"{warehouse}/silver/{name}", PARTITION_COLUMNS if by_month else ())
+        write(with_purchase_month(distinct) if by_month else distinct, f"{warehouse}/silver/{name}", PARTITION_COLUMNS if by_month else ())
 
     run_together(*[(lambda n=name: one(n)) for name in names])
     return {n: read_silver(spark, warehouse, n) for n in names}
@@ -119,18 +126,18 @@ def gold_marts(fact: DataFrame, silver: Mapping[str, DataFrame]) -> dict[str, Da
     }
 
 
-def write_gold(tables: Mapping[str, DataFrame], path: Callable[[str], str]) -> None:
+def write_gold(tables: Mapping[str, DataFrame], path: Callable[[str], str], write: Writer = write_table) -> None:
     """Write gold tables, each to ``path(name)``; the fact is partitioned by purchase month."""
     run_together(
         *[
-            (lambda n=name, d=df: write_table(d, path(n), PARTITION_COLUMNS if n == "fact_orders" else ()))
+            (lambda n=name, d=df: write(d, path(n), PARTITION_COLUMNS if n == "fact_orders" else ()))
             for name, df in tables.items()
         ]
     )
 
 
 def checked_gold(
-    tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime
+    tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime, write: Writer = write_table
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Bronze and silver of the source tables, and the four gold tables, not yet published.
 
@@ -139,8 +146,8 @@ def checked_gold(
     """
     tag = _run_tag(run_time)
     spark = tables["shop_orders"].sparkSession
-    store_bronze(tables, warehouse, run_time)
-    silver = write_silver(spark, warehouse, tables)
+    store_bronze(tables, warehouse, run_time, write)
+    silver = write_silver(spark, warehouse, tables, write)
     staged_path = f"{warehouse}/staging/{tag}/fact_orders"
     write_table(fact_from(silver, run_time).select(*FACT_COLUMNS), staged_path, PARTITION_COLUMNS)
     staged = spark.read.parquet(staged_path).select(*FACT_COLUMNS)
@@ -173,10 +180,12 @@ def full_refresh(
     return refresh_from(load_sources(spark, source_root, BATCH_SOURCES, fmt), warehouse, run_time)
 
 
-def refresh_from(tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def refresh_from(
+    tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime = DEFAULT_RUN_TIME, write: Writer = write_table
+) -> DataFrame:
     """The full rebuild from source tables that are loaded already."""
-    gold, report = checked_gold(tables, warehouse, run_time)
-    write_gold(gold, lambda name: f"{warehouse}/gold/{name}")
+    gold, report = checked_gold(tables, warehouse, run_time, write)
+    write_gold(gold, lambda name: f"{warehouse}/gold/{name}", write)
     record_run(report.sparkSession.read.parquet(f"{warehouse}/gold/fact_orders"), f"{warehouse}/ledger", run_time)
     return report.select(F.inline("checks"))
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -13,17 +14,21 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     dynamic: bool = False,
+    written: Observation | None = None,
 ) -> None:
     """Overwrite a Parquet table.
 
     With ``partition_by``, rows are first rebalanced on the partition columns so each
     partition folder gets few, evenly sized files.  ``dynamic=False`` replaces the whole
     table (a full rebuild leaves no stale partition behind); ``dynamic=True`` replaces only
-    the partitions present in ``df`` and keeps the others.
+    the partitions present in ``df`` and keeps the others.  ``written`` observes the number
+    of ``rows`` during the write, in its last stage, where a repeated task counts once.
     """
     writer = df
     if partition_by:
         writer = df.hint("rebalance", *partition_by)
+    if written is not None:
+        writer = writer.observe(written, F.count(F.lit(1)).alias("rows"))
     w = writer.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by).option(
