@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.columns import if_small, stored
@@ -38,7 +38,8 @@ from bazaar.llm.token_store import _mixed
 from bazaar.llm.words import WHITE_SPACE, WordCutter, plain_strings, slices
 
 #: Counters of the frequency table by which n-grams are ordered, and the parts it is summed in.
-COUNTERS, PARTS = 1 << 18, 64
+#: With fewer counters lists hold more frequent n-grams and grow longer; results stay the same.
+COUNTERS, PARTS = 1 << 22, 64
 
 ENTRY = "doc_id long, n_shingles long, digest binary, parity_0 long, parity_1 long, prefix array<long>"
 PARITIES = ("parity_0", "parity_1")
@@ -71,15 +72,19 @@ def _texts(batch: pa.RecordBatch) -> pa.Array:
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(COUNTERS, np.int64)
+    """Counts of one partition, as a byte each: beyond 255 an n-gram is frequent in any case."""
+    counts = np.zeros(COUNTERS, np.uint32)
     for batch in batches:
         for shingles in _shingle_sets(_texts(batch), width):
             np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
-    yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, PARTS)])], ["part", "counts"])
+    parts = np.split(np.minimum(counts, 255).astype(np.uint8), PARTS)
+    yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([c.tobytes() for c in parts])], ["part", "counts"])
 
 
 def _add_counts(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_py(), np.int64) for c in rows["counts"])
+    total = np.zeros(COUNTERS // PARTS, np.uint32)
+    for counts in rows["counts"]:
+        total += np.frombuffer(counts.as_buffer(), np.uint8)
     return pa.table({"part": rows["part"][:1], "counts": [total.tobytes()]})
 
 
@@ -87,8 +92,8 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """A frequency table of fixed size over the n-grams of all documents."""
     schema = "part int, counts binary"
     rows = docs.mapInArrow(functools.partial(_count_shingles, width=width), schema).groupBy("part").applyInArrow(_add_counts, schema)
-    found = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in rows.collect()}
-    return np.concatenate([found[p] for p in range(PARTS)]) if found else np.zeros(COUNTERS, np.int64)
+    found = {r["part"]: np.frombuffer(r["counts"], np.uint32) for r in rows.collect()}
+    return np.concatenate([found[p] for p in range(PARTS)]) if found else np.zeros(COUNTERS, np.uint32)
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:
@@ -153,6 +158,16 @@ def _may_link(common: Column, size_a: Column, size_b: Column, percent: int) -> C
     return size_a + size_b - 2 * F.least(common + after, size_a, size_b) <= _most_apart(size_a, size_b, percent)
 
 
+def _agreeing(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose prefixes have enough n-grams in common."""
+    pairs = stored(pairs, "open-pairs")
+    wanted = if_small(stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "set-ids"))
+    prefixes = stored(prefixes.join(wanted, "id", "left_semi"), "open-prefixes")
+    both = pairs.join(prefixes.toDF("a", "size_a", "prefix_a"), "a").join(prefixes.toDF("b", "size_b", "prefix_b"), "b")
+    common = F.size(F.array_intersect("prefix_a", "prefix_b"))
+    return both.where(_may_link(common, F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable over links, for all linked ids.
 
@@ -203,7 +218,8 @@ def link_groups(docs: DataFrame, width: int = 3, percent: int = 90, key: str = "
 
     links = stored(linked(told), "set-links")
     open_pairs = _open_pairs(shared, told, components(links), groups.select("id", *PARITIES), percent)
-    links = links.union(linked(_compare(open_pairs, docs, width)))
+    prefixes = first.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "prefix")
+    links = links.union(linked(_compare(_agreeing(open_pairs, prefixes, percent), docs, width)))
     copies = entries.join(groups.select("digest", "id"), "digest", "left")
     grouped = copies.join(components(links), "id", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
@@ -213,23 +229,22 @@ def _open_pairs(shared: DataFrame, told: DataFrame, groups: DataFrame, parities:
     """Pairs of one list that may be similar and that the leaders' answers don't decide.
 
     Of two sets in different groups at least one is outside the list's largest group, so
-    that group's own pairs are never formed.
+    that group's own pairs are never formed.  A pair that also shares the listed n-gram before
+    this one has met there, so it is formed once for each run of n-grams that it shares.
     """
-    known = shared.join(told.select(F.col("a").alias("lead"), F.col("b").alias("id"), "apart"), ["lead", "id"], "left")
-    known = known.withColumn("apart", F.when(F.col("id") == F.col("lead"), 0).otherwise(F.col("apart"))).join(groups, "id", "left").join(parities, "id")
     block = F.floor(F.log("size") / F.log(F.lit(100 / percent))).cast("int")
-    known = known.select("shingle", "id", "size", "at", "apart", *PARITIES, F.coalesce("component", "id").alias("grp"), block.alias("block"))
+    known = shared.join(parities, "id").withColumn("before", F.lag("shingle").over(Window.partitionBy("id").orderBy("at")))
+    known = known.join(groups, "id", "left").join(told.select(F.col("a").alias("lead"), F.col("b").alias("id"), "apart"), ["lead", "id"], "left")
+    apart = F.when(F.col("id") == F.col("lead"), 0).otherwise(F.col("apart"))
+    known = known.select("shingle", "before", "id", "size", "at", apart.alias("apart"), *PARITIES, F.coalesce("component", "id").alias("grp"), block.alias("block"))
     known = stored(known, "shingle-lists")
     largest = known.groupBy("shingle", "grp").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.count("*").alias("grps"), F.max(F.struct("n", "grp"))["grp"].alias("main"))
     mixed = known.join(largest.where("grps > 1"), "shingle")
-    outside = mixed.where("grp <> main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("id", "size", "at", "apart", *PARITIES, "grp")), F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"))
-    pairs = mixed.join(outside, ["shingle", "block"]).where("grp <> o_grp")
+    outside = mixed.where("grp <> main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("before", "id", "size", "at", "apart", *PARITIES, "grp")), F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"))
+    pairs = mixed.join(outside, ["shingle", "block"]).where("grp <> o_grp AND coalesce(before <> o_before, true)")
     total, most = F.col("size") + F.col("o_size"), _most_apart(F.col("size"), F.col("o_size"), percent)
     shared_at_most = F.least("at", "o_at") + F.least(F.col("size") - F.col("at"), F.col("o_size") - F.col("o_at"))
     decided = F.coalesce(F.abs(F.col("apart") - F.col("o_apart")) > most, F.lit(False))
     differing = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"o_{p}"))) for p in PARITIES), F.lit(0))
     pairs = pairs.where((total - 2 * shared_at_most <= most) & ~decided & (differing <= most))
-    sizes = F.when(F.col("id") < F.col("o_id"), F.struct("size", F.col("o_size").alias("other"))).otherwise(F.struct(F.col("o_size").alias("size"), F.col("size").alias("other")))
-    pairs = pairs.select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b"), sizes.alias("s"), "shingle").distinct()
-    counted = pairs.groupBy("a", "b", "s").agg(F.count("*").alias("common"))
-    return counted.where(_may_link(F.col("common"), F.col("s.size"), F.col("s.other"), percent)).select("a", "b")
+    return pairs.select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct()
