@@ -230,6 +230,13 @@ def test_language_model_counts_and_beats_them(docs, texts):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
+def test_language_model_keeps_up_with_counts_beside_many_copies(session, texts):
+    rows = [(i, t, i % 5 == 1) for i, t in enumerate(texts[:40])] + [(100 + i, "over and over again " * 100, False) for i in range(300)]
+    docs = session.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    for row in language_model.score_documents(docs).collect():
+        assert row["score"] >= row["base_score"] - math.log10(2) - 1e-6
+
+
 def test_class_probabilities_add_up_to_one():
     model = language_model.LogBilinear(np.full(language_model.CLASSES, 1 / language_model.CLASSES))
     word = np.arange(language_model.CLASSES)
