@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.operators.cleaning import row_digest
+from bazaar.operators.cleaning import row_digest, split_repeated
 
 ALLOWED_STATUSES: tuple[str, ...] = (
     "approved",
@@ -126,15 +126,18 @@ def quarantine(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]
     Reasons: ``null_required`` (a key or required column is NULL), ``duplicate_key``
     (another distinct row has the same key), ``bad_status`` (status NULL or off the list).
     Returns ``(clean, quarantined)``; quarantined rows carry ``row_key`` and ``reasons``.
+    Only rows whose key occurs again are shuffled to be compared.
     """
-    distinct = df.distinct()
     key = list(contract.key)
+    once, others = split_repeated(df, key)
+    distinct = others.distinct()
     counts = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows_with_key"))
     dup_keys = counts.filter(F.col("_rows_with_key") > 1).select(
         *[F.col(k).alias(f"_dk_{k}") for k in key], F.lit(True).alias("_dup")
     )
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_dk_{k}")) for k in key])
     flagged = distinct.join(dup_keys, cond, "left").drop(*[f"_dk_{k}" for k in key])
+    flagged = flagged.unionByName(once.withColumn("_dup", F.lit(False)))
     reasons = [F.when(_any_null(list(contract.columns)), F.lit("null_required"))]
     reasons.append(F.when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate_key")))
     for col, values in contract.allowed.items():
