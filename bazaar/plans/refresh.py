@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.dates import month_label, utc_date
 from bazaar.operators import marts
-from bazaar.operators.cleaning import drop_exact_duplicates
+from bazaar.operators.cleaning import distinct_stored
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS, lite_fact
 from bazaar.operators.quality import (
     REPORT_SCHEMA,
@@ -98,7 +98,7 @@ def write_silver(
     names = list(names)
 
     def one(name: str) -> None:
-        distinct = drop_exact_duplicates(spark.read.parquet(f"{warehouse}/bronze/{name}")).drop("_ingested_at")
+        distinct = distinct_stored(spark.read.parquet(f"{warehouse}/bronze/{name}")).drop("_ingested_at")
         by_month = name == "shop_orders"
         write(with_purchase_month(distinct) if by_month else distinct, f"{warehouse}/silver/{name}", PARTITION_COLUMNS if by_month else ())
 
@@ -149,7 +149,7 @@ def checked_gold(
     store_bronze(tables, warehouse, run_time, write)
     silver = write_silver(spark, warehouse, tables, write)
     staged_path = f"{warehouse}/staging/{tag}/fact_orders"
-    write_table(fact_from(silver, run_time).select(*FACT_COLUMNS), staged_path, PARTITION_COLUMNS)
+    write_table(fact_from(silver, run_time).select(*FACT_COLUMNS), staged_path)
     staged = spark.read.parquet(staged_path).select(*FACT_COLUMNS)
     report = save_checks(silver["shop_orders"], staged, f"{warehouse}/reports/{tag}", run_time)
     return {"fact_orders": staged, **gold_marts(staged, silver)}, report
