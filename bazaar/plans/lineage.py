@@ -42,10 +42,10 @@ class TableLog:
     def __init__(self) -> None:
         self.rows: dict[str, int] = {}
 
-    def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True) -> None:
         """Write a table to ``.../<layer>/<name>``."""
         written = Observation()
-        write_table(df, path, partition_by, written=written)
+        write_table(df, path, partition_by, written=written, gather=gather)
         layer, name = path.split("/")[-2:]
         self.rows[f"{layer}.{name}"] = written.get["rows"]
         if layer == "bronze":  # every source row is kept there

@@ -19,19 +19,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators.cleaning import split_by_keys
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS
 from bazaar.plans.incremental import clear_months
 from bazaar.plans.inputs import fact_from
 from bazaar.plans.ledger import LEDGER_SCHEMA, record_run
-from bazaar.plans.refresh import gold_marts, read_silver, save_checks, with_purchase_month, write_gold
+from bazaar.plans.refresh import CHILDREN, by_order, gold_marts, read_silver, save_checks, with_purchase_month, write_gold
 from bazaar.sources.schemas import BATCH_SOURCES
 from bazaar.sources.sinks import append_table, table_exists, write_table
 
 Month = tuple[int | None, int | None]
 
-#: Tables with rows of an order, besides the orders themselves.
-CHILDREN = ("order_items", "order_payments", "order_reviews")
-
 
 def _months(df: DataFrame) -> set[Month]:
     """The distinct purchase months of rows; one row per calendar month, so a small list."""
@@ -67,7 +65,8 @@ def touched_orders(delivery: Mapping[str, DataFrame], orders: DataFrame) -> Data
     if "shop_customers" in delivery:
         named.append(orders.join(delivery["shop_customers"].select("customer_id").distinct(), "customer_id", "left_semi").select("order_id"))
     ids = reduce(DataFrame.union, named).distinct()
-    before = orders.select("order_id", *PARTITION_COLUMNS, F.lit(True).alias("known")).distinct()
+    known, _ = split_by_keys(orders.select("order_id", *PARTITION_COLUMNS), ids, "order_id")
+    before = known.distinct().withColumn("known", F.lit(True))
     return ids.join(before, "order_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
 
 
@@ -132,10 +131,9 @@ def _rebuild_fact(spark: SparkSession, warehouse: str, staged: str, months: set[
     path = f"{warehouse}/gold/fact_orders"
     orders = spark.read.parquet(f"{warehouse}/silver/shop_orders")
     in_months = orders.where(_in_months(months)).drop(*PARTITION_COLUMNS)
-    ids = in_months.select("order_id").distinct()
-    children = {name: read_silver(spark, warehouse, name).join(ids, "order_id", "left_semi") for name in CHILDREN}
-    customers = read_silver(spark, warehouse, "shop_customers")
-    fact = fact_from({**children, "shop_orders": in_months, "shop_customers": customers}, run_time).select(*FACT_COLUMNS)
+    children = {name: split_by_keys(read_silver(spark, warehouse, name), in_months, "order_id")[0] for name in CHILDREN}
+    customers, _ = split_by_keys(read_silver(spark, warehouse, "shop_customers"), in_months, "customer_id")
+    fact = fact_from({**by_order(children), "shop_orders": in_months, "shop_customers": customers}, run_time).select(*FACT_COLUMNS)
     write_table(fact, f"{staged}-checked", PARTITION_COLUMNS)
     new = spark.read.parquet(f"{staged}-checked").select(*FACT_COLUMNS)
     others = spark.read.parquet(path).where(~_in_months(months)).select(*FACT_COLUMNS)

@@ -43,8 +43,11 @@ from bazaar.sources.load import load_sources, stamp
 from bazaar.sources.schemas import BATCH_SOURCES, LITE_SOURCES
 from bazaar.sources.sinks import read_json, write_json, write_table
 
-#: Writes a table to a path, partitioned by columns; a caller may record what is written.
-Writer = Callable[[DataFrame, str, Sequence[str]], None]
+#: Writes a table as :func:`write_table` does; a caller may record what is written.
+Writer = Callable[..., None]
+
+#: Tables with rows of an order, besides the orders themselves.
+CHILDREN = ("order_items", "order_payments", "order_reviews")
 
 GOLD_TABLES = ("fact_orders", "daily_sales_kpis", "seller_performance", "customer_rfm")
 
@@ -100,7 +103,8 @@ def write_silver(
     def one(name: str) -> None:
         distinct = distinct_stored(spark.read.parquet(f"{warehouse}/bronze/{name}")).drop("_ingested_at")
         by_month = name == "shop_orders"
-        write(with_purchase_month(distinct) if by_month else distinct, f"{warehouse}/silver/{name}", PARTITION_COLUMNS if by_month else ())
+        rows = with_purchase_month(distinct) if by_month else distinct
+        write(rows, f"{warehouse}/silver/{name}", PARTITION_COLUMNS if by_month else (), gather=False)
 
     run_together(*[(lambda n=name: one(n)) for name in names])
     return {n: read_silver(spark, warehouse, n) for n in names}
@@ -117,8 +121,14 @@ def read_silver(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{warehouse}/silver/{name}").drop(*PARTITION_COLUMNS)
 
 
+def by_order(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Silver tables with the rows of an order together, so that its sums and joins share one shuffle."""
+    return {n: df.repartition("order_id") if n in CHILDREN else df for n, df in silver.items()}
+
+
 def gold_marts(fact: DataFrame, silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The three marts over an order fact and silver sources."""
+    silver = by_order(silver)
     return {
         "daily_sales_kpis": marts.daily_kpis(fact),
         "seller_performance": marts.seller_performance(silver["order_items"], silver["sellers"], silver["order_reviews"]),
@@ -127,10 +137,10 @@ def gold_marts(fact: DataFrame, silver: Mapping[str, DataFrame]) -> dict[str, Da
 
 
 def write_gold(tables: Mapping[str, DataFrame], path: Callable[[str], str], write: Writer = write_table) -> None:
-    """Write gold tables, each to ``path(name)``; the fact is partitioned by purchase month."""
+    """Write gold tables, each to ``path(name)``; the fact, a stored table, is partitioned by purchase month."""
     run_together(
         *[
-            (lambda n=name, d=df: write(d, path(n), PARTITION_COLUMNS if n == "fact_orders" else ()))
+            (lambda n=name, d=df: write(d, path(n), PARTITION_COLUMNS if n == "fact_orders" else (), gather=False))
             for name, df in tables.items()
         ]
     )
@@ -149,7 +159,7 @@ def checked_gold(
     store_bronze(tables, warehouse, run_time, write)
     silver = write_silver(spark, warehouse, tables, write)
     staged_path = f"{warehouse}/staging/{tag}/fact_orders"
-    write_table(fact_from(silver, run_time).select(*FACT_COLUMNS), staged_path)
+    write_table(fact_from(by_order(silver), run_time).select(*FACT_COLUMNS), staged_path)
     staged = spark.read.parquet(staged_path).select(*FACT_COLUMNS)
     report = save_checks(silver["shop_orders"], staged, f"{warehouse}/reports/{tag}", run_time)
     return {"fact_orders": staged, **gold_marts(staged, silver)}, report

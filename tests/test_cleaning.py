@@ -36,3 +36,12 @@ def test_quarantine_splits_all_distinct_rows(table, monkeypatch, most):
     reasons = {(r["name"], r["value"]): r["reasons"] for r in bad.collect()}
     both = ["duplicate_key", "null_required"]
     assert reasons == {("a", 0.0): both[:1], ("a", None): both, (None, 1.0): both[1:], ("c", 2.0): both[:1], ("c", 3.0): both[:1]}
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_rows_are_split_by_the_keys_of_another_table(spark, table, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "MOST_REPEATED", most)
+    keys = spark.createDataFrame([("a",), ("a",), ("x",), (None,)], "name string")
+    found, others = cleaning.split_by_keys(table, keys, "name")
+    assert sorted(r["run_id"] for r in found.collect()) == [1, 2, 3, 4]
+    assert sorted(r["run_id"] for r in others.collect()) == [5, 6, 7, 8, 9]

@@ -10,7 +10,9 @@ import pytest
 from bazaar.operators import marts, measures
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS
 from bazaar.plans import experiments, marts as mart_jobs, reporting
-from bazaar.plans.inputs import silver_fact
+from bazaar.plans.inputs import raw, silver_fact
+from bazaar.plans.refresh import gold_marts
+from bazaar.sources.schemas import BATCH_SOURCES
 from bazaar.sources.sinks import write_table
 
 
@@ -73,6 +75,31 @@ def test_no_python_anywhere_in_heavier_jobs(spark, sf0001):
         assert "EvalPython" not in p and "PythonUDF" not in p and "MapInPandas" not in p
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to be broadcast."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_seller_mart_shuffles_lines_once(spark, sf0001, stored_fact, large_tables):
+    p = plan_of(gold_marts(stored_fact, raw(spark, sf0001, BATCH_SOURCES))["seller_performance"])
+    # lines and reviews by order, their sums by seller, the places as they are counted and by seller
+    assert p.count("Exchange hashpartitioning") == 5
+
+
+def test_stored_rows_are_put_in_partitions_where_they_are(spark, tmp_path):
+    months = spark.range(0, 40, 1, 2).selectExpr("id", "2023 AS purchase_year", "id % 2 AS purchase_month")
+    write_table(months, f"{tmp_path}/t", PARTITION_COLUMNS, gather=False)
+    assert len(list(tmp_path.glob("t/*/*/*.parquet"))) == 4
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 40
+
+
 def test_order_fact_shuffles_once_per_source(spark, sf0001):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {k: spark.conf.get(k) for k in conf}
