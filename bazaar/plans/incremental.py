@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bazaar.functions.dates import month_label, utc_date
+from bazaar.operators.cleaning import split_by_keys
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS
-from bazaar.plans.inputs import FACT_SOURCES, fact_from, silver_tables
+from bazaar.plans.inputs import FACT_SOURCES, fact_from, raw, without_repeats
 from bazaar.plans.ledger import latest_state, record_run, retain_latest
 from bazaar.sources.sinks import write_table
 
@@ -54,19 +55,19 @@ def purchased_in(months: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, map(within, months))
 
 
-def fact_for_months(tables: dict[str, DataFrame], months: Sequence[str], run_time: datetime) -> DataFrame:
+def fact_for_months(
+    tables: dict[str, DataFrame], months: Sequence[str], run_time: datetime, repeats: bool = False
+) -> DataFrame:
     """The order fact of just the orders purchased in ``months``.
 
-    Children are cut to those orders before they are rolled up, so the work follows the
-    size of the rebuilt months, not of the whole history.
+    Children and buyers are cut to those orders before they are shuffled, so the work follows
+    the size of the rebuilt months, not of the whole history.  ``repeats`` says that the
+    tables are as delivered: exact repeated rows are then dropped after the cut.
     """
     orders = tables["shop_orders"].filter(purchased_in(months))
-    ids = orders.select("order_id").distinct()
-    cut = {
-        name: tables[name].join(ids, "order_id", "left_semi")
-        for name in ("order_items", "order_payments", "order_reviews")
-    }
-    return fact_from({**cut, "shop_orders": orders, "shop_customers": tables["shop_customers"]}, run_time)
+    keys = dict.fromkeys(("order_items", "order_payments", "order_reviews"), "order_id") | {"shop_customers": "customer_id"}
+    cut = {name: split_by_keys(tables[name], orders, key)[0] for name, key in keys.items()} | {"shop_orders": orders}
+    return fact_from(without_repeats(cut) if repeats else cut, run_time)
 
 
 def incremental_refresh(
@@ -86,7 +87,7 @@ def incremental_refresh(
     when = run_time or datetime.now().astimezone()
     fact_path = f"{warehouse}/gold/fact_orders"
     ledger = f"{warehouse}/ledger"
-    tables = silver_tables(spark, source_root, FACT_SOURCES)
+    tables = raw(spark, source_root, FACT_SOURCES)
     ts = "order_purchase_timestamp"
     present = (
         tables["shop_orders"]
@@ -100,7 +101,7 @@ def incremental_refresh(
     counts: dict[str, int] = {}
     if labels:
         staged = f"{warehouse}/staging/incremental-{uuid.uuid4().hex[:8]}"
-        write_table(fact_for_months(tables, labels, when).select(*FACT_COLUMNS), staged, PARTITION_COLUMNS)
+        write_table(fact_for_months(tables, labels, when, repeats=True).select(*FACT_COLUMNS), staged, PARTITION_COLUMNS)
         written = spark.read.parquet(staged)
         label = month_label("purchase_year", "purchase_month")
         per_month = written.groupBy(label.alias("partition")).agg(F.count(F.lit(1)).alias("rows"))

@@ -89,3 +89,11 @@ def test_checks_of_two_experiments_equal_those_of_each(spark, sf0001):
             got = together.where(F.col("experiment") == name).drop("experiment")
             rounded = lambda df: sorted(repr([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.collect())
             assert rounded(got) == rounded(check(alone))
+
+
+def test_repeated_rows_are_dropped_after_the_cut_to_months(spark, sf0001):
+    months, delivered = ["2022-12", "2023-02"], raw(spark, sf0001, FACT_SOURCES)
+    twice = {name: df.union(df) for name, df in delivered.items()}
+    fact = fact_for_months(twice, months, NOW, repeats=True)
+    wanted = fact_for_months(silver_tables(spark, sf0001, FACT_SOURCES), months, NOW)
+    assert sorted(map(repr, fact.collect())) == sorted(map(repr, wanted.collect())) != []
