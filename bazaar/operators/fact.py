@@ -132,6 +132,11 @@ def fact_from_rollups(
         .join(payments_r, "order_id", "left")
         .join(reviews_r, "order_id", "left")
     )
+    return fact_rows(rolled, customers, run_time, zero_fill_counts)
+
+
+def fact_rows(rolled: DataFrame, customers: DataFrame, run_time: datetime, zero_fill_counts: bool = True) -> DataFrame:
+    """The fact from orders that carry the rollups of their children, and buyer records."""
     joined = enrich_customers(rolled, customers)
 
     def count_col(name: str):

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.money import cents
-from bazaar.operators.cleaning import drop_exact_duplicates
-from bazaar.operators.fact import FACT_COLUMNS, fact_from_rollups
+from bazaar.operators.cleaning import drop_exact_duplicates, row_digest
+from bazaar.operators.fact import FACT_COLUMNS, fact_rows
 from bazaar.sources.schemas import SOURCE_SCHEMAS
 from bazaar.streaming.feeds import file_stream
 
@@ -28,16 +28,15 @@ STREAMED = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
 
 def tagged_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The four fact sources as one stream: a table tag, ``order_id`` and each source's
-    columns under a ``{table}__`` prefix (NULL for the other tables' rows)."""
-    parts = [
-        file_stream(spark, folder, t, files_per_batch).select(
-            F.lit(t).alias("_table"),
-            "order_id",
-            *[F.col(c).alias(f"{t}__{c}") for c in SOURCE_SCHEMAS[t].fieldNames()],
-        )
-        for t in STREAMED
-    ]
+    """The four fact sources as one stream: a table tag, a digest of the row, ``order_id`` and each
+    source's columns under a ``{table}__`` prefix (NULL for the other tables' rows)."""
+
+    def tagged(t: str) -> DataFrame:
+        rows = file_stream(spark, folder, t, files_per_batch)
+        columns = [F.col(c).alias(f"{t}__{c}") for c in SOURCE_SCHEMAS[t].fieldNames()]
+        return rows.select(F.lit(t).alias("_table"), row_digest(rows, rows.columns).alias("_row"), "order_id", *columns)
+
+    parts = [tagged(t) for t in STREAMED]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -45,21 +44,12 @@ def _of(table: str, value: Column) -> Column:
     return F.when(F.col("_table") == table, value)
 
 
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
-
-
-def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of a row's canonical JSON (all columns, microsecond timestamps, NULLs kept).
+def order_rollup_stream(tagged: DataFrame) -> DataFrame:
+    """Per order id, the running rollups of everything received, exact repeats once.
 
-    De-duplicating on the digest keeps 32 bytes per distinct row in the state store
-    instead of the whole row.
+    Repeats are told by their digests, so the state store keeps 32 bytes per distinct row.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS), 256)
-
-
-def order_rollup_stream(tagged: DataFrame) -> DataFrame:
-    """Per order id, the running rollups of everything received, exact repeats once."""
-    once = tagged.withColumn("_row", row_digest(tagged)).dropDuplicates(["_row"])
+    once = tagged.dropDuplicates(["_table", "_row"])
     o = "shop_orders"
     order_row = F.struct(*[F.col(f"{o}__{c}").alias(c) for c in SOURCE_SCHEMAS[o].fieldNames()])
     i, p, r = "order_items", "order_payments", "order_reviews"
@@ -82,37 +72,28 @@ def order_rollup_stream(tagged: DataFrame) -> DataFrame:
 
 def fact_from_state(rollups: DataFrame, customers: DataFrame, run_time: datetime) -> DataFrame:
     """Fact rows of the orders in a batch of updated rollups."""
-    orders = rollups.select(F.explode("_orders").alias("o")).select("o.*")
-    items_r = rollups.filter(F.col("_item_rows") > 0).select(
-        "order_id",
-        "item_cents",
-        "freight_cents",
-        F.col("_item_rows").alias("item_count"),
-        F.size("_products").cast("long").alias("distinct_products"),
-        F.size("_sellers").cast("long").alias("seller_count"),
-    )
-    payments_r = rollups.filter(F.col("_payment_rows") > 0).select(
-        "order_id",
-        "payment_cents",
-        "max_installments",
-        F.concat_ws(",", F.sort_array("_types")).alias("payment_types"),
-    )
-    reviews_r = rollups.filter(F.col("_review_rows") > 0).select(
-        "order_id", (F.col("_score_sum").cast("double") / F.col("_score_n")).alias("review_score")
-    )
-    return fact_from_rollups(orders, customers, items_r, payments_r, reviews_r, run_time).select(*FACT_COLUMNS)
+    named = F.col("order_id").isNotNull()  # rows without an order id belong to no order
+    children = {
+        "item_cents": F.col("item_cents"),
+        "freight_cents": F.col("freight_cents"),
+        "item_count": F.col("_item_rows"),
+        "distinct_products": F.size("_products").cast("long"),
+        "seller_count": F.size("_sellers").cast("long"),
+        "payment_cents": F.col("payment_cents"),
+        "max_installments": F.col("max_installments"),
+        "payment_types": F.when(F.col("_payment_rows") > 0, F.concat_ws(",", F.sort_array("_types"))),
+        "review_score": F.try_divide(F.col("_score_sum").cast("double"), F.col("_score_n")),
+    }
+    orders = rollups.select(F.explode("_orders").alias("o"), *[F.when(named, c).alias(n) for n, c in children.items()])
+    return fact_rows(orders.select("o.*", *children), customers, run_time).select(*FACT_COLUMNS)
 
 
 def fact_batch_writer(warehouse: str, customers: DataFrame, run_time: datetime):
     """The ``foreachBatch`` function: fact rows of the changed orders into the changelog."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fact = fact_from_state(batch, customers, run_time)
-            fact.write.mode("overwrite").parquet(f"{warehouse}/fact_log/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        fact = fact_from_state(batch, customers, run_time)
+        fact.write.mode("overwrite").parquet(f"{warehouse}/fact_log/batch_id={batch_id}")
 
     return write
 

@@ -9,9 +9,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from bazaar.plans.inputs import DEFAULT_RUN_TIME
 from bazaar.plans.marts import ORDER_FACT_SQL
 from bazaar.streaming import jobs
-from bazaar.streaming.order_fact import current_fact, maintain_order_fact
+from bazaar.streaming.order_fact import current_fact, fact_from_state, maintain_order_fact, order_rollup_stream, tagged_stream
 from tests.conftest import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -100,3 +101,11 @@ def test_order_fact_stream_matches_batch_fact(spark, request, scale):
         )
     got = current_fact(spark, os.path.join(out, "wh"))
     assert_same_rows(spark_rows(got), duck_rows(duck(sf001), ORDER_FACT_SQL))
+
+
+def test_changed_orders_are_joined_to_buyers_only(spark, sf0001):
+    customers = spark.read.parquet(f"{sf0001}/shop_customers.parquet")
+    rollups = order_rollup_stream(tagged_stream(spark, sf0001))
+    batch = spark.createDataFrame([], rollups.schema)
+    plan = fact_from_state(batch, customers, DEFAULT_RUN_TIME)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") == 1
