@@ -75,7 +75,7 @@ def enrich_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     keyed = orders.withColumn(
         "_order_customer_key",
-        F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000no-customer:"), F.col("order_id"))),
+        F.coalesce(F.col("customer_id"), F.concat(F.lit("\u0000no-customer:").cast(orders.schema["order_id"].dataType), F.col("order_id"))),
     )
     joined = keyed.join(cust, keyed["_order_customer_key"] == cust["_customer_key"], "left")
     return joined.drop("_order_customer_key", "_customer_key")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from bazaar.functions.dates import utc_date
+from bazaar.functions.ids import plain_id
 from bazaar.functions.money import cents, cents_to_double, rounded_money_mean, rounded_ratio
 from bazaar.operators.cleaning import filter_status
 from bazaar.operators.ranking import TileSpec, add_tiles
@@ -171,11 +173,12 @@ def top_sellers(sellers_mart: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def rfm_metrics(fact: DataFrame) -> DataFrame:
+def rfm_metrics(fact: DataFrame, unique_orders: bool = False) -> DataFrame:
     """Per person with delivered orders: recency to the anchor, distinct orders, money.
 
     The anchor is the latest delivered purchase, counting orders without a customer.
-    ``monetary_cents`` carries the exact sum used for ranking.
+    ``monetary_cents`` carries the exact sum used for ranking.  Where no order is in the fact
+    twice, ``unique_orders`` counts them without shuffling their ids.
     """
     delivered = filter_status(fact, ("delivered",))
     anchor = delivered.agg(F.max("order_purchase_timestamp").alias("_anchor"))
@@ -184,7 +187,7 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
         .groupBy("customer_unique_id")
         .agg(
             F.max("order_purchase_timestamp").alias("_last"),
-            F.count_distinct("order_id").alias("frequency"),
+            (F.count if unique_orders else F.count_distinct)("order_id").alias("frequency"),
             F.sum(cents("payment_value")).alias("monetary_cents"),
         )
     )
@@ -223,22 +226,24 @@ RFM_COLUMNS = (
 )
 
 
-def customer_rfm(fact: DataFrame, recent_is_best: bool = True, n: int = 5) -> DataFrame:
+def customer_rfm(fact: DataFrame, recent_is_best: bool = True, n: int = 5, unique_orders: bool = False) -> DataFrame:
     """RFM scores and segment per person.
 
     Each score is an exact equal-count bucket with ties broken by ``customer_unique_id``.
     With ``recent_is_best`` the most recent buyers get ``r_score`` 5; without it the
     recency bucket is taken in descending order and inverted, so the stalest buyers get 5.
     """
-    metrics = rfm_metrics(fact)
+    metrics = rfm_metrics(fact, unique_orders).drop("monetary_value")
     specs = [
         TileSpec("_r", "recency_days", ascending=False),
         TileSpec("f_score", "frequency", ascending=True),
         TileSpec("m_score", "monetary_cents", ascending=True),
     ]
-    tiled = add_tiles(metrics, specs, "customer_unique_id", n)
+    person = "customer_unique_id"
+    packed = isinstance(metrics.schema[person].dataType, BinaryType)
+    tiled = add_tiles(metrics, specs, plain_id(person) if packed else person, n)
     r = F.col("_r") if recent_is_best else (F.lit(n + 1) - F.col("_r"))
-    scored = tiled.withColumn("r_score", r.cast("int"))
+    scored = tiled.withColumns({"r_score": r.cast("int"), "monetary_value": cents_to_double("monetary_cents")})
     return scored.select(
         "customer_unique_id",
         "recency_days",

@@ -44,21 +44,26 @@ def tile_from_rank(rank: Column, total: Column, n: int) -> Column:
     return F.when(r <= big, head).otherwise(tail).cast("int")
 
 
-def _order(spec: TileSpec, id_col: str) -> list[Column]:
+def _order(spec: TileSpec, id_col: Column) -> list[Column]:
     v = F.col(spec.value)
-    return [v.asc_nulls_first() if spec.ascending else v.desc_nulls_last(), F.col(id_col).asc()]
+    return [v.asc_nulls_first() if spec.ascending else v.desc_nulls_last(), id_col.asc()]
 
 
 def add_tile(
-    df: DataFrame, spec: TileSpec, id_col: str, n: int = 5, partitions: int | None = None
+    df: DataFrame, spec: TileSpec, id_col: str | Column, n: int = 5, partitions: int | None = None
 ) -> DataFrame:
-    """Add ``spec.out``: the ``ntile(n)`` bucket of each row ordered by value, then id."""
+    """Add ``spec.out``: the ``ntile(n)`` bucket of each row ordered by value, then id.
+
+    An id given as an expression is computed anew on both sides of the shuffle, not moved.
+    """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _order(spec, id_col)
+    by_id = F.col(id_col) if isinstance(id_col, str) else id_col
     numbered = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(parts, *_order(spec, by_id))
+        .withColumn("_id", by_id)
+        .sortWithinPartitions(*_order(spec, F.col("_id")))
+        .drop("_id")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
@@ -81,7 +86,7 @@ def add_tile(
 
 
 def add_tiles(
-    df: DataFrame, specs: Sequence[TileSpec], id_col: str, n: int = 5
+    df: DataFrame, specs: Sequence[TileSpec], id_col: str | Column, n: int = 5
 ) -> DataFrame:
     """Add several bucket columns; each is one range shuffle of the whole row."""
     for spec in specs:

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from bazaar.operators.cleaning import split_by_keys
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS
 from bazaar.plans.incremental import clear_months
-from bazaar.plans.inputs import fact_from
 from bazaar.plans.ledger import LEDGER_SCHEMA, record_run
-from bazaar.plans.refresh import CHILDREN, by_order, gold_marts, read_silver, save_checks, with_purchase_month, write_gold
+from bazaar.plans.refresh import CHILDREN, gold_marts, read_silver, save_checks, stored_fact, with_purchase_month, write_gold
 from bazaar.sources.schemas import BATCH_SOURCES
 from bazaar.sources.sinks import append_table, table_exists, write_table
 
@@ -133,7 +132,7 @@ def _rebuild_fact(spark: SparkSession, warehouse: str, staged: str, months: set[
     in_months = orders.where(_in_months(months)).drop(*PARTITION_COLUMNS)
     children = {name: split_by_keys(read_silver(spark, warehouse, name), in_months, "order_id")[0] for name in CHILDREN}
     customers, _ = split_by_keys(read_silver(spark, warehouse, "shop_customers"), in_months, "customer_id")
-    fact = fact_from({**by_order(children), "shop_orders": in_months, "shop_customers": customers}, run_time).select(*FACT_COLUMNS)
+    fact = stored_fact({**children, "shop_orders": in_months, "shop_customers": customers}, run_time)
     write_table(fact, f"{staged}-checked", PARTITION_COLUMNS)
     new = spark.read.parquet(f"{staged}-checked").select(*FACT_COLUMNS)
     others = spark.read.parquet(path).where(~_in_months(months)).select(*FACT_COLUMNS)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import month_label, utc_date
+from bazaar.functions.ids import with_packed_ids, with_plain_ids
 from bazaar.operators import marts
 from bazaar.operators.cleaning import distinct_stored
 from bazaar.operators.fact import FACT_COLUMNS, PARTITION_COLUMNS, lite_fact
@@ -122,18 +123,25 @@ def read_silver(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 
 def by_order(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Silver tables with the rows of an order together, so that its sums and joins share one shuffle."""
-    return {n: df.repartition("order_id") if n in CHILDREN else df for n, df in silver.items()}
+    """Silver tables with packed ids and the rows of an order together, so that its sums and joins share one shuffle."""
+    packed = {n: with_packed_ids(df) for n, df in silver.items()}
+    return {n: df.repartition("order_id") if n in CHILDREN else df for n, df in packed.items()}
 
 
-def gold_marts(fact: DataFrame, silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three marts over an order fact and silver sources."""
-    silver = by_order(silver)
-    return {
+def stored_fact(silver: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
+    """The order fact over stored silver tables."""
+    return with_plain_ids(fact_from(by_order(silver), run_time)).select(*FACT_COLUMNS)
+
+
+def gold_marts(fact: DataFrame, silver: Mapping[str, DataFrame], checked: bool = False) -> dict[str, DataFrame]:
+    """The three marts over an order fact and silver sources; a ``checked`` fact has no order twice."""
+    silver, fact = by_order(silver), with_packed_ids(fact)
+    found = {
         "daily_sales_kpis": marts.daily_kpis(fact),
         "seller_performance": marts.seller_performance(silver["order_items"], silver["sellers"], silver["order_reviews"]),
-        "customer_rfm": marts.customer_rfm(fact, recent_is_best=False),
+        "customer_rfm": marts.customer_rfm(fact, recent_is_best=False, unique_orders=checked),
     }
+    return {name: with_plain_ids(df) for name, df in found.items()}
 
 
 def write_gold(tables: Mapping[str, DataFrame], path: Callable[[str], str], write: Writer = write_table) -> None:
@@ -147,27 +155,28 @@ def write_gold(tables: Mapping[str, DataFrame], path: Callable[[str], str], writ
 
 
 def checked_gold(
-    tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime, write: Writer = write_table
+    tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime, write: Writer = write_table, fact_path: str | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Bronze and silver of the source tables, and the four gold tables, not yet published.
 
-    The fact is staged and checked; returns the gold tables and the saved report.  Raises
-    :class:`QualityGateError` when a check fails.
+    The fact is staged and checked; returns the gold tables and the saved report.  With
+    ``fact_path``, a place that no reader looks at yet, it is written there by purchase month
+    and needs no further copy.  Raises :class:`QualityGateError` when a check fails.
     """
     tag = _run_tag(run_time)
     spark = tables["shop_orders"].sparkSession
     store_bronze(tables, warehouse, run_time, write)
     silver = write_silver(spark, warehouse, tables, write)
-    staged_path = f"{warehouse}/staging/{tag}/fact_orders"
-    write_table(fact_from(by_order(silver), run_time).select(*FACT_COLUMNS), staged_path)
+    staged_path = fact_path or f"{warehouse}/staging/{tag}/fact_orders"
+    write_table(stored_fact(silver, run_time), staged_path, PARTITION_COLUMNS if fact_path else (), gather=False)
     staged = spark.read.parquet(staged_path).select(*FACT_COLUMNS)
     report = save_checks(silver["shop_orders"], staged, f"{warehouse}/reports/{tag}", run_time)
-    return {"fact_orders": staged, **gold_marts(staged, silver)}, report
+    return {"fact_orders": staged, **gold_marts(staged, silver, checked=True)}, report
 
 
 def save_checks(orders: DataFrame, fact: DataFrame, path: str, run_time: datetime) -> DataFrame:
     """Check a fact against its orders, save the report, and raise if a check failed."""
-    write_json(quality_report(quality_checks(orders, fact), run_time), path)
+    write_json(quality_report(quality_checks(orders, with_packed_ids(fact)), run_time), path)
     report = read_json(fact.sparkSession, path, REPORT_SCHEMA)
     failed = failed_checks(report)
     if failed:
