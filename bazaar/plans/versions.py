@@ -54,9 +54,14 @@ def restore(spark: SparkSession, folder: str, version: int) -> None:
     switch_to(spark, folder, version)
 
 
+def next_version(spark: SparkSession, folder: str) -> int:
+    """The number of the next publication."""
+    return 1 + (_switches(spark, folder).agg(F.max("version")).first()[0] or 0)
+
+
 def write_version(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> int:
     """Write the tables as a new version that readers don't get yet; returns its number."""
-    version = 1 + (_switches(spark, folder).agg(F.max("version")).first()[0] or 0)
+    version = next_version(spark, folder)
     write_gold(tables, lambda name: f"{folder}/{name}/version={version}")
     return version
 
@@ -86,10 +91,16 @@ def register_versions(spark: SparkSession, folder: str, database: str) -> None:
 
 
 def refresh_version(tables: Mapping[str, DataFrame], warehouse: str, run_time: datetime = DEFAULT_RUN_TIME) -> int:
-    """The full rebuild of gold as a new version under ``{warehouse}/versions``; returns its number."""
+    """The full rebuild of gold as a new version under ``{warehouse}/versions``; returns its number.
+
+    The fact is written to its version at once and checked there, as no reader gets it yet.
+    """
     spark, folder = tables["shop_orders"].sparkSession, f"{warehouse}/versions"
-    gold, _ = checked_gold(tables, warehouse, run_time)
-    version = publish_version(spark, folder, gold)
+    version = next_version(spark, folder)
+    path = lambda name: f"{folder}/{name}/version={version}"
+    gold, _ = checked_gold(tables, warehouse, run_time, fact_path=path("fact_orders"))
+    write_gold({name: df for name, df in gold.items() if name != "fact_orders"}, path)
+    switch_to(spark, folder, version)
     record_run(read_version(spark, folder, "fact_orders", version), f"{warehouse}/ledger", run_time)
     return version
 

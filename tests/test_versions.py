@@ -80,3 +80,9 @@ def test_stopped_merge_reaches_the_full_rebuild(spark, sf001, tmp_path, monkeypa
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     merging.merge_delivery(delivery, merged, run)
     assert months() == after
+
+
+def test_a_new_version_writes_its_fact_once(spark, sf001, tmp_path):
+    versions.refresh_version(load_sources(spark, sf001, BATCH_SOURCES), str(tmp_path))
+    written = {path.removeprefix(f"{tmp_path}/").split("/purchase_year")[0] for path in glob.glob(f"{tmp_path}/**/*.parquet", recursive=True) if "fact_orders" in path}
+    assert written == {"versions/fact_orders/version=1"}
